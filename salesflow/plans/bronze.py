@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.operators.clean import clean_lines
-from salesflow.schema import BRONZE_SCHEMA, INGESTION_TIME, SALES_COLUMNS, SOURCE_FILE, TEXT_SCHEMA
+from salesflow.schema import BRONZE_SCHEMA, INGESTION_TIME, SALES_COLUMNS, SOURCE_FILE, SRC_FILE, TEXT_SCHEMA
 from salesflow.sources.files import CSV_OPTIONS, read_csv_positional_text, read_csv_text
 from salesflow.sources.tables import replace_table
 
@@ -30,6 +30,15 @@ def add_lineage(df: DataFrame, ingestion_time: Column | None = None) -> DataFram
     return df.select(*df.columns, t.alias(INGESTION_TIME), F.col("_metadata.file_path").alias(SOURCE_FILE))
 
 
+def landed_lines_as_bronze(lines: DataFrame) -> DataFrame:
+    """Landed lines (``src_file``, ``landed_at``) in bronze shape: the source file, and this run as load time."""
+    return lines.select(
+        *SALES_COLUMNS,
+        F.current_timestamp().alias(INGESTION_TIME),
+        F.col(SRC_FILE).alias(SOURCE_FILE),
+    )
+
+
 def read_landed_files(spark: SparkSession, landing: str) -> DataFrame:
     """Every landed CSV file below ``landing`` (recursively), fields as text by header name."""
     reader = spark.read.options(**CSV_OPTIONS).option("recursiveFileLookup", "true").option(
