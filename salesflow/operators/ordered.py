@@ -61,8 +61,9 @@ def global_running_total(
     value_col: str,
     out_col: str,
     position_col: str | None = None,
+    total_col: str | None = None,
 ) -> DataFrame:
-    """Add the running sum of ``value_col`` (and optionally the 1-based position) in a total order.
+    """Add the running sum of ``value_col`` (and optionally the 1-based position and the grand total).
 
     The order must be total (ties broken by a unique column), otherwise the
     split between partitions is not defined.
@@ -81,8 +82,10 @@ def global_running_total(
         local = local.withColumn("_local_pos", F.count(F.lit(1)).over(local_w))
     totals = ranged.groupBy("_part").agg(F.sum(value_col).alias("_part_sum"), F.count(F.lit(1)).alias("_part_n"))
     prefix_w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy()
     offsets = totals.select(
         "_part",
+        F.sum("_part_sum").over(everything).alias("_grand_total"),
         F.coalesce(F.sum("_part_sum").over(prefix_w), F.lit(0).cast(totals.schema["_part_sum"].dataType)).alias("_offset"),
         F.coalesce(F.sum("_part_n").over(prefix_w), F.lit(0)).alias("_offset_n"),
     )
@@ -92,4 +95,6 @@ def global_running_total(
     if position_col:
         out = out.withColumn(position_col, (F.col("_offset_n") + F.col("_local_pos")).cast("int"))
         out = out.drop("_local_pos")
-    return out.drop("_part", "_local_sum", "_offset", "_offset_n")
+    if total_col:
+        out = out.withColumnRenamed("_grand_total", total_col)
+    return out.drop("_part", "_local_sum", "_offset", "_offset_n", "_grand_total")

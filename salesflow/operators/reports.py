@@ -57,8 +57,9 @@ def top_product_lines(lines: DataFrame, k: int = 5) -> DataFrame:
         .groupBy("PRODUCTLINE")
         .agg(money_total("SALES").alias("_sales"))
     )
-    total = per_line.select(F.sum("_sales")).scalar()
     ranked = top_k(per_line, [F.col("_sales").desc(), F.col("PRODUCTLINE").asc()], k)
+    ranked = ranked.withColumn("_total", per_line.select(F.sum("_sales")).scalar())
+    total = F.col("_total")
     return ranked.select(
         "PRODUCTLINE",
         round_money(F.col("_sales")).alias("sales"),
@@ -271,9 +272,9 @@ def pareto_products(lines: DataFrame) -> DataFrame:
         .groupBy("PRODUCTCODE")
         .agg(money_total("SALES").alias("_sales"))
     )
-    total = per_product.select(F.sum("_sales")).scalar()
     order = [F.col("_sales").desc(), F.col("PRODUCTCODE").asc()]
-    running = global_running_total(per_product, order, "_sales", "_cum", position_col="rank")
+    running = global_running_total(per_product, order, "_sales", "_cum", position_col="rank", total_col="_total")
+    total = F.col("_total")
     share = F.when(total != 0, F.col("_sales").cast("double") / total.cast("double"))
     cum_share = F.when(total != 0, F.col("_cum").cast("double") / total.cast("double"))
     prior = F.when(total != 0, (F.col("_cum") - F.col("_sales")).cast("double") / total.cast("double"))
