@@ -75,14 +75,13 @@ def duplicate_lines_by_file(raw: DataFrame) -> DataFrame:
 
     Copies are first counted per (line, file) with partial aggregation, so a
     line copied a million times is one row per file.  Whether a line occurs
-    in several files is decided by the least and greatest file that holds it,
-    again an aggregation; the flag is joined back on the 25 fields with
+    in several files is the number of those rows per line, again an
+    aggregation over the same shuffle; the flag is joined back on the 25 fields with
     NULL-safe equality, and adaptive execution splits a hot line's join.
     """
     per_file = raw.groupBy(*SALES_COLUMNS, SRC_FILE).agg(F.count(F.lit(1)).alias("_copies"))
-    spread = per_file.groupBy(*SALES_COLUMNS).agg(
-        (F.min(SRC_FILE) != F.max(SRC_FILE)).alias("_shared")
-    )
+    # per_file has one row per (line, file): a line is shared when it has several.
+    spread = per_file.groupBy(*SALES_COLUMNS).agg((F.count(F.lit(1)) > 1).alias("_shared"))
     cond = [per_file[c].eqNullSafe(spread[c]) for c in SALES_COLUMNS]
     joined = per_file.join(spread, cond, "inner").select(per_file[SRC_FILE], per_file["_copies"], spread["_shared"])
     return (
