@@ -69,8 +69,13 @@ def collect_series(series: DataFrame, group_cols: list[str] | None = None) -> Da
     """
     group_cols = group_cols or ["key"]
     points = F.array_sort(F.collect_list(F.struct("ds", "y", "observed")))
+    # The rows that follow are expensive to compute but small, so spread the
+    # series over the configured number of tasks rather than letting adaptive
+    # execution merge them by size; the grouping reuses this partitioning.
+    parts = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        series.groupBy(*group_cols)
+        series.repartition(parts, *group_cols)
+        .groupBy(*group_cols)
         .agg(points.alias("_p"), F.count_if("observed").alias("n_obs"))
         .select(
             *group_cols,

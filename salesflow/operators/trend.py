@@ -12,9 +12,12 @@ the first 80% of the history with a Laplace(0, 0.05) prior on their
 ``delta``; seasonal terms get a Normal(0, 10) prior and are used only with
 two years of data.  Monthly data identify 11 Fourier terms (cosine and sine
 of orders 1-5 and the cosine of order 6).  The posterior mode is found by
-coordinate descent with soft-thresholding, re-estimating the noise variance
-between sweeps (with a floor, and a cap on sweeps).  Parameters are stored
-in original units, so forecasting is plain column arithmetic.
+iteratively reweighted ridge regression: each sweep replaces the Laplace
+prior by its local quadratic approximation at the previous estimate and
+solves one small linear system, re-estimating the noise variance between
+sweeps (with a floor, and a cap on sweeps); changepoint effects that
+collapse to zero are set to 0.  Parameters are stored in original units, so
+forecasting is plain column arithmetic.
 
 The fit is an iterative solver over one series, which Spark's built-in
 functions cannot express, so it runs in ``applyInPandas``: series are
@@ -45,9 +48,11 @@ SEASONALITY_PRIOR_SCALE = 10.0
 TREND_PRIOR_SCALE = 5.0
 SEASONAL_MIN_MONTHS = 24
 N_FOURIER = 11
-MAX_SWEEPS = 500
-TOLERANCE = 1e-10
+MAX_SWEEPS = 200
+TOLERANCE = 1e-9
 VARIANCE_FLOOR = 1e-8
+L1_EPSILON = 1e-9
+L1_ZERO = 1e-7
 
 TREND_MODEL_SCHEMA = (
     "key string, model string, status string, n_obs bigint, first_ds date, last_ds date, sse double, "
@@ -100,30 +105,30 @@ def fit_trend_arrays(t: np.ndarray, y: np.ndarray) -> dict:
             kinds.append("season")
     X = np.column_stack(cols)
     p = X.shape[1]
-    beta = np.zeros(p)
-    col_sq = (X * X).sum(axis=0)
-    resid = ys.copy()
+    gram = X.T @ X
+    xty = X.T @ ys
+    is_cp = np.array([k == "changepoint" for k in kinds])
+    prior_var = np.array(
+        [TREND_PRIOR_SCALE**2 if k == "trend" else SEASONALITY_PRIOR_SCALE**2 for k in kinds], dtype=float
+    )
     sigma2 = max(float(np.var(ys)), VARIANCE_FLOOR)
+    beta = np.linalg.solve(gram + np.diag(sigma2 / prior_var), xty)
     for _ in range(MAX_SWEEPS):
-        max_change = 0.0
-        for j in range(p):
-            if col_sq[j] == 0.0:
-                continue
-            old = beta[j]
-            z = float(X[:, j] @ resid) + col_sq[j] * old
-            if kinds[j] == "changepoint":
-                lam = sigma2 / CHANGEPOINT_PRIOR_SCALE
-                new = math.copysign(max(abs(z) - lam, 0.0), z) / col_sq[j]
-            else:
-                prior = TREND_PRIOR_SCALE if kinds[j] == "trend" else SEASONALITY_PRIOR_SCALE
-                new = z / (col_sq[j] + sigma2 / (prior * prior))
-            if new != old:
-                resid -= X[:, j] * (new - old)
-                beta[j] = new
-                max_change = max(max_change, abs(new - old))
+        # Local quadratic approximation of the Laplace prior: |d| ~ d^2 / |d_old|,
+        # so each step is a ridge solve with weights from the previous estimate.
+        weights = np.where(
+            is_cp,
+            sigma2 / (CHANGEPOINT_PRIOR_SCALE * np.maximum(np.abs(beta), L1_EPSILON)),
+            sigma2 / prior_var,
+        )
+        new = np.linalg.solve(gram + np.diag(weights), xty)
+        resid = ys - X @ new
         sigma2 = max(float(resid @ resid) / n, VARIANCE_FLOOR)
-        if max_change < TOLERANCE:
+        change = float(np.max(np.abs(new - beta))) if p else 0.0
+        beta = new
+        if change < TOLERANCE:
             break
+    beta = np.where(is_cp & (np.abs(beta) < L1_ZERO), 0.0, beta)
     k_cp = len(cps)
     intercept = beta[0] * scale
     slope = beta[1] * scale / span
