@@ -263,6 +263,11 @@ def forecast_accuracy_summary(spark, data_dir):
     return FC.forecast_accuracy_summary(FC.forecast_vs_actual(training_series(spark, data_dir)))
 
 
+def trend_seasonal_accuracy(spark, data_dir):
+    """Hold-out accuracy of the trend-seasonal family per series (last 12 months held out)."""
+    return FC.forecast_accuracy_summary(FC.trend_seasonal_holdout(training_series(spark, data_dir)))
+
+
 def forecast_backtest(spark, data_dir):
     return FC.forecast_backtest(training_series(spark, data_dir))
 

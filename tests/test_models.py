@@ -92,3 +92,11 @@ def test_holdout_and_backtest(series):
     bt = FC.forecast_backtest(series).filter(F.col("key") == "kink").collect()
     assert sorted(str(r.origin) for r in bt) == ["2020-12-01", "2021-12-01", "2022-12-01"]
     assert all(r.n == 12 for r in bt)
+
+
+def test_trend_holdout_accuracy(series):
+    acc = {r.key: r for r in FC.forecast_accuracy_summary(FC.trend_seasonal_holdout(series)).collect()}
+    assert "single" not in acc
+    assert acc["line_23"].n == 12 and acc["line_23"].mae < 1.0
+    assert acc["zeros"].mae == 0.0 and acc["zeros"].mape is None
+    assert all(r.model == "trend_seasonal" for r in acc.values())
