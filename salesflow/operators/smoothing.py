@@ -18,7 +18,8 @@ errors, ties going to the smallest ``(alpha, beta, gamma)``.
 
 Every series is one row holding its values as an array, so the whole fit is
 a projection: ``transform`` runs the grid, ``aggregate`` folds each
-candidate over the values, and ``array_min`` picks the best.  No Python runs
+candidate over the values (carrying the seasonal states as rotating struct
+fields), and ``array_min`` picks the best.  No Python runs
 and no second shuffle is needed; series are spread over tasks by key.
 """
 
@@ -94,22 +95,31 @@ def _with_start_values(df: DataFrame, ys: str, seasonal: Column) -> DataFrame:
 
 
 def _fold(ys: Column, l0: Column, b0: Column, s0: Column, c: Column) -> Column:
-    """Run one candidate over the series; returns struct(sse, alpha, beta, gamma, level, trend, s, i)."""
+    """Run one candidate over the series; returns struct(sse, alpha, beta, gamma, level, trend, season).
+
+    The 12 seasonal states travel as struct fields in rotating order: field
+    ``s0`` always holds ``s[t-12]`` for the step at hand, and the updated
+    state is appended as ``s11``.  After the last step the fields hold
+    ``s[n-11..n]`` oldest first, and no step indexes or rebuilds an array.
+    """
     alpha, beta, gamma = c["alpha"], c["beta"], c["gamma"]
+    names = [f"s{k}" for k in range(PERIOD)]
     zero = F.struct(
-        l0.alias("l"), b0.alias("b"), s0.alias("s"), F.lit(0.0).alias("sse"), F.lit(0).alias("i")
+        l0.alias("l"),
+        b0.alias("b"),
+        *[F.element_at(s0, k + 1).alias(n) for k, n in enumerate(names)],
+        F.lit(0.0).alias("sse"),
     )
 
     def merge(acc: Column, y: Column) -> Column:
-        idx = acc["i"] % PERIOD
-        prev_s = F.element_at(acc["s"], idx + 1)
+        prev_s = acc["s0"]
         e = y - (acc["l"] + acc["b"] + prev_s)
         return F.struct(
             (acc["l"] + acc["b"] + alpha * e).alias("l"),
             (acc["b"] + alpha * beta * e).alias("b"),
-            F.transform(acc["s"], lambda x, pos: F.when(pos == idx, prev_s + gamma * e).otherwise(x)).alias("s"),
+            *[acc[names[k + 1]].alias(names[k]) for k in range(PERIOD - 1)],
+            (prev_s + gamma * e).alias(names[-1]),
             (acc["sse"] + e * e).alias("sse"),
-            (acc["i"] + 1).alias("i"),
         )
 
     def finish(acc: Column) -> Column:
@@ -120,7 +130,7 @@ def _fold(ys: Column, l0: Column, b0: Column, s0: Column, c: Column) -> Column:
             gamma.alias("gamma"),
             acc["l"].alias("level"),
             acc["b"].alias("trend"),
-            acc["s"].alias("ring"),
+            F.array(*[acc[n] for n in names]).alias("season"),
         )
 
     return F.aggregate(ys, zero, merge, finish)
@@ -149,9 +159,7 @@ def fit_smoothing(
         F.transform(candidates, lambda c: _fold(y, F.col("_l0"), F.col("_b0"), F.col("_s0"), c))
     )
     fitted = started.withColumn("_best", F.when(ok, best)).drop("_l0", "_b0", "_s0")
-    n = F.size(y)
-    ring = F.col("_best")["ring"]
-    season = F.transform(F.sequence(F.lit(0), F.lit(PERIOD - 1)), lambda j: F.element_at(ring, ((n + j) % PERIOD) + 1))
+    season = F.col("_best")["season"]
     return fitted.select(
         *[c for c in fitted.columns if c != "_best"],
         F.when(seasonal, F.lit("holt_winters")).otherwise(F.lit("holt_linear")).alias("model"),
