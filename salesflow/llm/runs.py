@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.llm.bpe import encode_texts
+from salesflow.llm.mixing import mix_sources
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,3 +24,9 @@ def text_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of one and a half times the corpus takes of every document."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    return mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken")
