@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from salesflow.llm.bpe import encode_texts
 from salesflow.llm.mixing import mix_sources
+from salesflow.llm.quality import quality_verdicts
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,3 +31,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of one and a half times the corpus takes of every document."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text", "source")
     return mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures of every document and whether the quality rules keep it."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    return quality_verdicts(docs, table(spark, data_dir, "labels").select("doc_id", "quality")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
