@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.llm.bpe import encode_texts
+from salesflow.llm.licenses import scan_licenses
 from salesflow.llm.mixing import mix_sources
+from salesflow.llm.ppm import score_texts
 from salesflow.llm.quality import quality_verdicts
 
 
@@ -39,3 +41,17 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_verdicts(docs, table(spark, data_dir, "labels").select("doc_id", "quality")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return scan_licenses(table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log chances of every document by models of nine tenths of them."""
+    left_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", left_out.alias("held_out"))
+    return score_texts(docs).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
