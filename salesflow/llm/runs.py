@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.llm.bpe import encode_texts
@@ -12,6 +12,7 @@ from salesflow.llm.licenses import scan_licenses
 from salesflow.llm.mixing import mix_sources
 from salesflow.llm.ppm import score_texts
 from salesflow.llm.quality import quality_verdicts
+from salesflow.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,6 +53,19 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log chances of every document by models of nine tenths of them."""
-    left_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
-    docs = table(spark, data_dir, "documents").select("doc_id", "text", left_out.alias("held_out"))
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", (fold("doc_id", 10) == 0).alias("held_out"))
     return score_texts(docs).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def fold(column: str, parts: int) -> Column:
+    """Which of ``parts`` folds a document belongs to; 1 for a null id."""
+    return F.coalesce(F.crc32(F.col(column).cast("string").cast("binary")) % parts, F.lit(1))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, by a network fitted on three of four label folds."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    model = fit_toxicity(docs, table(spark, data_dir, "labels").filter(fold("doc_id", 4) != 2))
+    # The text itself isn't needed after scoring; the flag takes its place.
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
