@@ -157,11 +157,11 @@ class TextEncoder:
         cut = [self.cut(text) for text in texts]
         if len(self.ids) > KEPT_WORDS:
             self.ids, self.names = {}, {}
-        new = {run: [w.encode() for w in self.words(run)] for run in set().union(*cut) - self.ids.keys() - self.special.keys()}
+        new = {run: [w.encode() for w in self.words(run)] for run in set().union(*cut) if run not in self.ids and run not in self.special}
         if len(self.words_known) > KEPT_WORDS:
             self.words_known = {}
         known = self.words_known
-        known |= self.encoder.learn(set().union(*new.values()) - known.keys())
+        known |= self.encoder.learn({w for words in new.values() for w in words if w not in known})
         for run, words in new.items():
             self.ids[run] = b"".join([known[w][0] for w in words])
             self.names[run] = b" ".join([known[w][1] for w in words])

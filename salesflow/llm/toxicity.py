@@ -155,7 +155,7 @@ class ToxicityModel:
         rng = np.random.default_rng(1)
         for k, (words, label) in enumerate(zip(cut, labels, strict=True)):
             place = places[k % 2]
-            for w in set(words) - place.keys():
+            for w in [w for w in set(words) if w not in place]:
                 place[w] = len(inputs)
                 inputs.append(halves[k % 2].inputs(w))
                 signs.append(sum(inputs[-1][:3]))
@@ -178,7 +178,7 @@ class ToxicityModel:
         if not self.known or len(self.known) > KEPT_WORDS:
             self.known, self.table = {b"": 0}, np.zeros((1, 4), np.float32)
         cut = [words_of(t) for t in texts]
-        new = [*(set().union(*cut) - self.known.keys())]
+        new = [w for w in set().union(*cut) if w not in self.known]
         if new:
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
             self.table = np.concatenate([self.table, np.array([self.evidence.inputs(w) for w in new], np.float32)])
