@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from salesflow.llm.bpe import encode_texts
 from salesflow.llm.licenses import scan_licenses
 from salesflow.llm.mixing import mix_sources
+from salesflow.llm.ngram_join import join_similar
 from salesflow.llm.ppm import score_texts
 from salesflow.llm.quality import quality_verdicts
 from salesflow.llm.toxicity import fit_toxicity, score_toxicity
@@ -69,3 +70,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     # The text itself isn't needed after scoring; the flag takes its place.
     scored = score_toxicity(docs, model)
     return scored.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by similar word sequences."""
+    return join_similar(table(spark, data_dir, "documents").select("doc_id", "text"))
