@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from salesflow.llm.bpe import encode_texts
 from salesflow.llm.licenses import scan_licenses
+from salesflow.llm.line_dedup import dedup_lines
 from salesflow.llm.mixing import mix_sources
 from salesflow.llm.ngram_join import join_similar
 from salesflow.llm.ppm import score_texts
@@ -75,3 +76,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by similar word sequences."""
     return join_similar(table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat earlier ones."""
+    return dedup_lines(table(spark, data_dir, "documents").select("doc_id", "text"))
