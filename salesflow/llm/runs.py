@@ -11,7 +11,9 @@ from salesflow.llm.bpe import encode_texts
 from salesflow.llm.licenses import scan_licenses
 from salesflow.llm.line_dedup import dedup_lines
 from salesflow.llm.mixing import mix_sources
+from salesflow.llm.neighbours import nearest_neighbours
 from salesflow.llm.ngram_join import join_similar
+from salesflow.llm.pages import extract_main_text
 from salesflow.llm.ppm import score_texts
 from salesflow.llm.quality import quality_verdicts
 from salesflow.llm.toxicity import fit_toxicity, score_toxicity
@@ -81,3 +83,14 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat earlier ones."""
     return dedup_lines(table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = extract_main_text(table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest neighbours of every twentieth vector among all others."""
+    return nearest_neighbours(table(spark, data_dir, "embeddings"), "vec_id % 20 = 0")

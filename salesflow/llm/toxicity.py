@@ -16,6 +16,7 @@ from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
+from math import copysign, log, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -55,8 +56,11 @@ class Evidence:
             for ws, label in zip(texts, toxic, strict=True):
                 seen[0 if label else 1].update(cut(set(ws)))
             for x in set(seen[0]) | set(seen[1]):
-                if seen[0][x] + seen[1][x] >= least:
-                    table[x] = float(np.log((seen[0][x] + 0.5) / sizes[0]) - np.log((seen[1][x] + 0.5) / sizes[1])) / 4
+                a, b = seen[0][x] + 0.5, seen[1][x] + 0.5
+                odds = log(a / sizes[0]) - log(b / sizes[1])
+                sure = abs(odds) - 2 * sqrt(1 / a + 1 / b)  # what is left after two standard errors
+                if sure > 0 and a + b > least:
+                    table[x] = copysign(sure, odds) / 4
 
     def inputs(self, word: bytes) -> tuple[float, ...]:
         grams = [self.grams.get(g, 0.0) for g in grams_of(word)]
