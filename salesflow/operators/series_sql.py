@@ -50,7 +50,6 @@ e AS (SELECT k.key, list(m.ym - k.slope * m.tm ORDER BY g.i) AS effects
       FROM k CROSS JOIN (SELECT range AS i FROM range(1, 13)) g
       LEFT JOIN m ON m.key = k.key AND m.moy = g.i
       GROUP BY k.key)
-SELECT k.key, CAST(k.n_obs AS BIGINT) AS n_obs, k.slope,
-       CASE WHEN k.slope IS NOT NULL THEN e.effects END AS effects
+SELECT k.key, CAST(k.n_obs AS BIGINT) AS n_obs, k.slope, e.effects
 FROM k JOIN e ON e.key = k.key WHERE k.n_obs >= 2
 """

@@ -259,4 +259,4 @@ def trend_month_effects_fit(series: DataFrame) -> DataFrame:
             F.lit(1),
         ),
     )
-    return fitted.select("key", "n_obs", "slope", F.when(F.col("slope").isNotNull(), effects).alias("effects"))
+    return fitted.select("key", "n_obs", "slope", effects.alias("effects"))

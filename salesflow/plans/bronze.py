@@ -12,6 +12,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from salesflow.sources.tables import replace_table
 
 # Landed exports end in .csv; unfinished uploads end in .part and are never read.
 LANDED_FILE_GLOB = "*.csv"
+# By default a stream skips files that are a week older than the newest it has seen.
+ANY_AGE = "36500d"
 
 
 def add_lineage(df: DataFrame, ingestion_time: Column | None = None) -> DataFrame:
@@ -81,6 +85,7 @@ def _stream_landed_files(spark: SparkSession, landing: str, max_files: int | Non
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", LANDED_FILE_GLOB)
         .option("enforceSchema", "true")
+        .option("maxFileAge", ANY_AGE)
         .schema(TEXT_SCHEMA)
     )
     if max_files:
@@ -95,8 +100,12 @@ def ingest_new_files(
     checkpoint: str,
     max_files_per_batch: int | None = None,
 ) -> None:
-    """Append the records of files not loaded by an earlier run to bronze, then stop."""
-    rows = add_lineage(_stream_landed_files(spark, landing, max_files_per_batch))
+    """Append the records of files not loaded by an earlier run to bronze, then stop.
+
+    Files may land in any order of age.  All rows of a run carry one load time.
+    """
+    now = F.timestamp_micros(F.lit(time.time_ns() // 1000))
+    rows = add_lineage(_stream_landed_files(spark, landing, max_files_per_batch), now)
     query = (
         rows.writeStream.format("parquet")
         .option("path", bronze)

@@ -78,6 +78,8 @@ def replace_table(
     file is written.
     """
     spark = df.sparkSession
+    if "." in name:
+        create_namespace(spark, name.rsplit(".", 1)[0])
     location = f"{root.rstrip('/')}/{name.split('.')[-1]}/v-{uuid.uuid4().hex[:12]}"
     writer_df = df.sortWithinPartitions(*sort_within) if sort_within else df
     writer = writer_df.write.mode("overwrite").option("compression", "snappy")
