@@ -22,11 +22,15 @@ SAMPLE, PARTS = 6000, 16
 CHUNK, BLOCK = 40_000, 10_000
 
 
-def nearest(queries: np.ndarray, vectors: np.ndarray, k: int, own: np.ndarray | None = None) -> np.ndarray:
-    scores = queries @ vectors.T
-    if own is not None:
-        scores[np.arange(len(queries)), own] = -np.inf
-    return np.argsort(-scores, axis=1)[:, :k]
+def nearest(vectors: np.ndarray, k: int) -> np.ndarray:
+    """Places of the ``k`` largest inner products of each vector with the others, a block of rows at a time."""
+    out = np.empty((len(vectors), k), np.int64)
+    for a in range(0, len(vectors), 256):
+        scores = vectors[a : a + 256] @ vectors.T
+        scores[np.arange(len(scores)), np.arange(a, a + len(scores))] = -np.inf
+        best = np.argpartition(scores, -k, axis=1)[:, -k:]
+        out[a : a + 256] = np.take_along_axis(best, np.argsort(-np.take_along_axis(scores, best, 1), axis=1), 1)
+    return out
 
 
 def balanced_parts(graph: np.ndarray, vectors: np.ndarray, parts: int, sweeps: int = 20, seed: int = 2) -> np.ndarray:
@@ -80,7 +84,7 @@ class Partitions:
         self.parts = min(PARTS, max(1, n // 100))
         self.weights, self.probes = None, self.parts
         if self.parts > 1:
-            near = nearest(x, x, min(k, n - 1), np.arange(n))
+            near = nearest(x, min(k, n - 1))
             part = balanced_parts(near, x, self.parts)
             train = np.arange(n) % 5 > 0
             self.weights = fit_classifier(x[train], np.eye(self.parts)[part][near].mean(1)[train])
