@@ -6,7 +6,7 @@ all rows, mostly near copies of each other. So links are sought in two steps:
 1. Each row is tried with one row per key only, the key's centre. That joins most of
    a group with few pairs.
 2. Rows that share a key but still belong to different groups are tried in pairs. Pairs
-   within a group can't change the result and are never formed.
+   within a group can't change the result and are never tried.
 
 Both steps together find the same groups as a test of all candidate pairs.
 """
@@ -33,32 +33,48 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def grouped(rows: DataFrame, possible: str, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def grouped(
+    rows: DataFrame,
+    possible: str,
+    verify: Callable[[DataFrame], DataFrame],
+    centre: tuple[str, ...] = ("n", "id"),
+    able: str = "true",
+    sketches: DataFrame | None = None,
+    sketched: str = "true",
+) -> DataFrame:
     """Components over ``rows`` of (key, id, n, ...), as in :func:`components`; ids without links are left out.
 
-    ``possible`` is a condition on a pair's columns: those of the row with the smaller
-    (n, id) end in ``_a``, the other's in ``_b``. ``verify`` gets distinct pairs (a, b) and keeps the linked ones.
+    ``possible`` is a symmetric condition on a pair, whose columns end in ``_a`` and ``_b``.
+    ``verify`` gets distinct pairs (a, b) and keeps the linked ones. A key's centre is its
+    smallest row by the columns ``centre``. ``able`` is a condition that a row must meet to
+    link with any other of its key, where ``low`` is the key's smallest ``n``. ``sketches`` has
+    more columns per value of ``print``, which are too wide to stand at every key; ``sketched`` is a
+    further condition for possible pairs that uses them in the second step.
     """
     fields = [c for c in rows.columns if c != "key"]
-    row = F.struct("n", "id", *[c for c in fields if c not in ("n", "id")])
-    centres = rows.groupBy("key").agg(F.min(row).alias("first"), F.count(F.lit(1)).alias("rows")).filter("rows > 1").drop("rows")
-    shared = rows.join(centres, "key").checkpoint()
-
-    def sides(pairs: DataFrame) -> DataFrame:
-        return pairs.select(*[F.col(f"{side}.{c}").alias(f"{c}_{x}") for side, x in (("first", "a"), ("second", "b")) for c in fields])
+    first = F.struct(*centre, *[c for c in fields if c not in centre])
+    centres = rows.groupBy("key").agg(F.min(first).alias("first"), F.min("n").alias("low"), F.count(F.lit(1)).alias("rows")).filter("rows > 1").drop("rows")
+    shared = rows.join(centres, "key").filter(able).drop("low").checkpoint()
 
     def distinct(pairs: DataFrame) -> DataFrame:
-        return sides(pairs).filter(f"id_a <> id_b AND {possible}").select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+        return pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
 
-    tried = distinct(shared.select("first", row.alias("second"))).checkpoint()
+    with_centre = shared.select(*[F.col(f"first.{c}").alias(f"{c}_a") for c in fields], *[F.col(c).alias(f"{c}_b") for c in fields])
+    tried = distinct(with_centre.filter(f"id_a <> id_b AND {possible}")).checkpoint()
     links = verify(tried).checkpoint()
     groups = components(links)
 
     placed = shared.drop("first").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("key")
-    placed = placed.join(mixed, "key", "left_semi").select("key", "component", row.alias("row")).checkpoint()
-    left, right = placed.withColumnsRenamed({"row": "first", "component": "one"}), placed.withColumnsRenamed({"row": "second", "component": "other"})
-    across = left.join(right, "key").filter("one <> other AND first < second")
+    parts = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("rows"))
+    largest = parts.groupBy("key").agg(F.max(F.struct("rows", "component")).alias("most"), F.count(F.lit(1)).alias("parts"))
+    placed = placed.join(largest.filter("parts > 1").select("key", F.col("most.component").alias("main")), "key")
+    if sketches is not None:
+        placed = placed.join(sketches, "print")
+    placed = placed.checkpoint()
+    # Rows outside the key's largest group are tried with all others; those within it never with each other.
+    left, right = (placed.withColumnsRenamed({c: f"{c}_{side}" for c in placed.columns if c != "key"}) for side in "ab")
+    once = "component_a <> component_b AND (component_b = main_b OR id_a < id_b)"
+    across = left.filter("component_a <> main_a").join(right, "key").filter(f"{once} AND {possible} AND {sketched}")
     untried = distinct(across).join(tried, ["a", "b"], "left_anti").checkpoint()
     more = verify(untried).checkpoint()
     return groups if more.isEmpty() else components(links.union(more))
