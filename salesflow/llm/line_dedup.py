@@ -1,7 +1,7 @@
 """Remove lines that repeat, exactly or nearly, across a corpus; one occurrence of each stays.
 
 Lines are compared in a normal form. Equal ones meet by hash. Others get a SimHash of 56
-bits over their words. Cut into four blocks, the SimHashes of two lines that differ in at
+bits over their distinct words. Cut into four blocks, the SimHashes of two lines that differ in at
 most two bits agree in two blocks at least, so each pair of blocks is a join key. Pairs
 that meet are verified by edit distance, and linked lines form groups.
 
@@ -18,48 +18,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.llm.links import grouped
-from salesflow.llm.words import bound
 from salesflow.session import shared_root
 
 #: Characters that don't count in a comparison.
 IGNORED = "0123456789.,;:!?\"'()[]{}-_*#%&$|<>/\\\t\r\x0b\x0c"
-BLOCK_BITS, BLOCKS, DIFFERENT = 14, 4, 2
+STEPS, BLOCKS, DIFFERENT = 14, 4, 2
+LANE = 15
+ONES = sum(1 << LANE * b for b in range(BLOCKS))
+#: Longer lines are only compared whole: a counter has 15 bits, the highest of which tells the majority.
+MOST_WORDS = 16_383
 
 
 def normal_line(line: Column) -> Column:
     return F.btrim(F.lower(F.translate(line, IGNORED, "")))
 
 
-def simhash(words: Column) -> Column:
-    """56-bit SimHash of a word array, null over 65535 words.
+def bit_counts(hashed: str) -> list[Column]:
+    """Sums that count, over the rows of a group, how often each of 56 bits of ``hashed`` is set.
 
-    Counters of eight bits (16 for over 255 words) lie side by side in long integers, so that one
-    addition counts one bit of the word's hash in each.
+    Four counters of 15 bits lie side by side in each long integer, so one addition counts four bits.
     """
+    return [F.sum(F.shiftrightunsigned(hashed, k).bitwiseAND(F.lit(ONES))).alias(f"c{k}") for k in range(STEPS)]
 
-    def summed(hashes: Column, width: int) -> Column:
-        lanes = 56 // width if width == 8 else 3
-        ones = sum(1 << width * j for j in range(lanes))
-        steps = 56 // lanes + (56 % lanes > 0)
-        start = F.struct(*[F.lit(0).cast("long").alias(f"c{k}") for k in range(steps)])
-        part = lambda h, k: F.shiftrightunsigned(h, k * (1 if width == 8 else lanes)) if k else h
-        spread = (lambda h, k: part(h, k).bitwiseAND(F.lit(ones))) if width == 8 else (
-            lambda h, k: reduce(Column.bitwiseOR, [F.shiftleft(F.shiftrightunsigned(h, k * lanes + j).bitwiseAND(F.lit(1).cast("long")), width * j) for j in range(lanes)]))
-        counts = F.aggregate(hashes, start, lambda a, h: F.struct(*[(a[f"c{k}"] + spread(h, k)).alias(f"c{k}") for k in range(steps)]))
-        half = (1 << width - 1) - 1 - F.floor(F.size(hashes) / 2)
 
-        def majority(c: Column) -> Column:
-            high = [(c[f"c{k}"] + half * ones).bitwiseAND(F.lit(ones << width - 1)) for k in range(steps)]
-            if width == 8:
-                bits = [F.shiftleft(F.shiftrightunsigned(x, width - 1), k) for k, x in enumerate(high)]
-            else:
-                bits = [F.shiftleft(F.shiftrightunsigned(x, width * j + width - 1).bitwiseAND(F.lit(1).cast("long")), k * lanes + j) for k, x in enumerate(high) for j in range(lanes) if k * lanes + j < 56]
-            return reduce(Column.bitwiseOR, bits)
-
-        return bound(counts, majority)
-
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-    return bound(hashes, lambda h: F.when(F.size(h) <= 255, summed(h, 8)).when(F.size(h) <= 65535, summed(h, 16)))
+def majority(n: str) -> Column:
+    """The SimHash from the sums of :func:`bit_counts` over ``n`` rows: bits set in more than half of them."""
+    half = F.lit((1 << LANE - 1) - 1) - F.shiftright(n, 1)
+    high = [F.shiftrightunsigned(F.col(f"c{k}") + half * F.lit(ONES), LANE - 1).bitwiseAND(F.lit(ONES)) for k in range(STEPS)]
+    # Bit k of each block comes from sum k.
+    return reduce(Column.bitwiseOR, [F.shiftleft(h, k) for k, h in enumerate(high)])
 
 
 def dedup_lines(docs: DataFrame, least_words: int = 5, similarity: float = 0.85) -> DataFrame:
@@ -74,26 +61,36 @@ def dedup_lines(docs: DataFrame, least_words: int = 5, similarity: float = 0.85)
     shared_root(docs.sparkSession)
     docs = docs.drop("n_lines", "n_removed")
     identity = F.xxhash64("doc_id", "text").alias("doc")
-    lines = docs.filter("text IS NOT NULL").select("doc_id", identity, F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    lines = lines.select("doc_id", "doc", "at", normal_line(F.col("line")).alias("line")).select("*", F.split("line", " +").alias("words"))
+    rows = docs.filter("text IS NOT NULL").select("doc_id", identity, "text", F.monotonically_increasing_id().alias("row"))
+    lines = rows.select("doc_id", "doc", "row", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    lines = lines.select("doc_id", "doc", "row", "at", normal_line(F.col("line")).alias("line")).select("*", F.split("line", " +").alias("words"))
     lines = lines.filter(F.size("words") >= least_words)
-    hashed = lines.select("doc_id", "doc", "at", F.xxhash64("line").alias("id"), F.size("words").alias("n"), simhash(F.col("words")).alias("print")).checkpoint()
+    # Each word counts once; otherwise frequent ones outweigh the rest and most lines of a language look alike.
+    features = F.transform(F.array_distinct("words"), lambda word: F.xxhash64(word))
+    words = lines.select("doc_id", "doc", "row", "at", F.xxhash64("line").alias("id"), F.explode(features).alias("hash"))
+    own = [F.first(c).alias(c) for c in ("doc_id", "doc", "id")]
+    counted = words.groupBy("row", "at").agg(*own, F.count(F.lit(1)).alias("n"), *bit_counts("hash"))
+    hashed = counted.select("doc_id", "doc", "at", "id", "n", F.when(F.col("n") <= MOST_WORDS, majority("n")).alias("print")).checkpoint()
 
     distinct = hashed.groupBy("id").agg(F.first("n").alias("n"), F.first("print").alias("print")).filter("print IS NOT NULL")
     keys = []
     for chosen in combinations(range(BLOCKS), BLOCKS - DIFFERENT):
-        mask = sum(((1 << BLOCK_BITS) - 1) << BLOCK_BITS * b for b in chosen)
+        mask = sum(((1 << STEPS) - 1) << LANE * b for b in chosen)
         keys.append(F.xxhash64(F.lit(mask), F.col("print").bitwiseAND(F.lit(mask))))
     rows = distinct.select("id", "n", "print", F.explode(F.array(*keys)).alias("key"))
     met = rows.groupBy("key").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1").select("key")
     rows = rows.join(met, "key", "left_semi").checkpoint()
     texts = lines.select(F.xxhash64("line").alias("id"), "line").join(rows.select("id").distinct(), "id", "left_semi").groupBy("id").agg(F.first("line").alias("line")).checkpoint()
 
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def verify(pairs: DataFrame) -> DataFrame:
         both = pairs.join(texts.withColumnsRenamed({"id": "a", "line": "line_a"}), "a").join(texts.withColumnsRenamed({"id": "b", "line": "line_b"}), "b")
         most = F.floor((1 - similarity) * F.greatest(F.length("line_a"), F.length("line_b"))).cast("int")
         close = F.abs(F.length("line_a") - F.length("line_b")) <= most
-        return both.withColumn("most", most).filter(close).filter(F.expr("levenshtein(line_a, line_b, most) >= 0")).select("a", "b")
+        # Few rows but much work each: spread over all tasks, whatever their bytes.
+        both = both.withColumn("most", most).filter(close).repartition(tasks, "a", "b")
+        return both.filter(F.expr("levenshtein(line_a, line_b, most) >= 0")).select("a", "b")
 
     groups = grouped(rows, f"bit_count(print_a ^ print_b) <= {DIFFERENT}", verify)
     placed = hashed.select("doc_id", "doc", "at", "id").join(groups, "id", "left").select("doc_id", "doc", "at", F.coalesce("component", "id").alias("group"))
