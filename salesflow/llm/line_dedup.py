@@ -1,18 +1,18 @@
 """Remove lines that repeat, exactly or nearly, across a corpus; one occurrence of each stays.
 
-Lines are compared in a normal form. Equal ones meet by hash. Others get a SimHash of 56
-bits over their distinct words. Cut into four blocks, the SimHashes of two lines that differ in at
-most two bits agree in two blocks at least, so each pair of blocks is a join key. Pairs
-that meet are verified by edit distance, and linked lines form groups.
+Lines are compared in a normal form. Equal ones meet by hash. Others meet by their words:
+if at most ``m`` distinct words of each line are missing in the other, then the first
+``m + 1`` words of both, in any order that holds for all lines, have one in common. Long
+words come first in that order, as they are rare. Pairs that meet are verified by edit
+distance, and linked lines form groups.
 
 Only DataFrame functions are used. Texts stay in place until the last join; hashes and
-positions are shuffled, with sums made before.
+positions are shuffled.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import combinations
+from math import log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,31 +22,28 @@ from salesflow.session import shared_root
 
 #: Characters that don't count in a comparison.
 IGNORED = "0123456789.,;:!?\"'()[]{}-_*#%&$|<>/\\\t\r\x0b\x0c"
-STEPS, BLOCKS, DIFFERENT = 14, 4, 2
-LANE = 15
-ONES = sum(1 << LANE * b for b in range(BLOCKS))
-#: Longer lines are only compared whole: a counter has 15 bits, the highest of which tells the majority.
-MOST_WORDS = 16_383
+#: Lines are compared if the share of distinct words that differ is at most so many times that of edited characters
+#: (an edit mostly leaves some of a changed word's characters), or if at most ``FEW`` words differ.
+SPREAD, FEW = 5 / 3, 3
+#: Long integers of a line's parity sketch.
+SKETCH_LONGS = 4
 
 
 def normal_line(line: Column) -> Column:
     return F.btrim(F.lower(F.translate(line, IGNORED, "")))
 
 
-def bit_counts(hashed: str) -> list[Column]:
-    """Sums that count, over the rows of a group, how often each of 56 bits of ``hashed`` is set.
-
-    Four counters of 15 bits lie side by side in each long integer, so one addition counts four bits.
-    """
-    return [F.sum(F.shiftrightunsigned(hashed, k).bitwiseAND(F.lit(ONES))).alias(f"c{k}") for k in range(STEPS)]
+def word_codes(words: Column) -> Column:
+    """Sorted codes of the distinct words: long words first, then by hash."""
+    rank = lambda word: F.shiftleft((63 - F.least(F.length(word), F.lit(63))).cast("long"), 57)
+    return F.sort_array(F.transform(F.array_distinct(words), lambda word: rank(word).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 7))))
 
 
-def majority(n: str) -> Column:
-    """The SimHash from the sums of :func:`bit_counts` over ``n`` rows: bits set in more than half of them."""
-    half = F.lit((1 << LANE - 1) - 1) - F.shiftright(n, 1)
-    high = [F.shiftrightunsigned(F.col(f"c{k}") + half * F.lit(ONES), LANE - 1).bitwiseAND(F.lit(ONES)) for k in range(STEPS)]
-    # Bit k of each block comes from sum k.
-    return reduce(Column.bitwiseOR, [F.shiftleft(h, k) for k, h in enumerate(high)])
+def parity(codes: Column, part: int) -> Column:
+    """For each of 64 classes of words, whether the line has an odd number of them, as bits."""
+    mine = lambda code: F.shiftright(code, 6).bitwiseAND(F.lit(SKETCH_LONGS - 1)) == part
+    bit = lambda code: F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(F.lit(63)).cast("int"))
+    return F.aggregate(codes, F.lit(0).cast("long"), lambda bits, code: F.when(mine(code), bits.bitwiseXOR(bit(code))).otherwise(bits))
 
 
 def dedup_lines(docs: DataFrame, least_words: int = 5, similarity: float = 0.85) -> DataFrame:
@@ -65,34 +62,33 @@ def dedup_lines(docs: DataFrame, least_words: int = 5, similarity: float = 0.85)
     lines = rows.select("doc_id", "doc", "row", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     lines = lines.select("doc_id", "doc", "row", "at", normal_line(F.col("line")).alias("line")).select("*", F.split("line", " +").alias("words"))
     lines = lines.filter(F.size("words") >= least_words)
-    # Each word counts once; otherwise frequent ones outweigh the rest and most lines of a language look alike.
-    features = F.transform(F.array_distinct("words"), lambda word: F.xxhash64(word))
-    words = lines.select("doc_id", "doc", "row", "at", F.xxhash64("line").alias("id"), F.explode(features).alias("hash"))
-    own = [F.first(c).alias(c) for c in ("doc_id", "doc", "id")]
-    counted = words.groupBy("row", "at").agg(*own, F.count(F.lit(1)).alias("n"), *bit_counts("hash"))
-    hashed = counted.select("doc_id", "doc", "at", "id", "n", F.when(F.col("n") <= MOST_WORDS, majority("n")).alias("print")).checkpoint()
-
-    distinct = hashed.groupBy("id").agg(F.first("n").alias("n"), F.first("print").alias("print")).filter("print IS NOT NULL")
-    keys = []
-    for chosen in combinations(range(BLOCKS), BLOCKS - DIFFERENT):
-        mask = sum(((1 << STEPS) - 1) << LANE * b for b in chosen)
-        keys.append(F.xxhash64(F.lit(mask), F.col("print").bitwiseAND(F.lit(mask))))
-    rows = distinct.select("id", "n", "print", F.explode(F.array(*keys)).alias("key"))
-    met = rows.groupBy("key").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1").select("key")
-    rows = rows.join(met, "key", "left_semi").checkpoint()
-    texts = lines.select(F.xxhash64("line").alias("id"), "line").join(rows.select("id").distinct(), "id", "left_semi").groupBy("id").agg(F.first("line").alias("line")).checkpoint()
+    hashed = lines.select("doc_id", "doc", "at", F.xxhash64("line").alias("id"), F.length("line").alias("size"), word_codes(F.col("words")).alias("codes"))
+    changed = F.greatest(F.floor(F.size("codes") * (SPREAD * (1 - similarity)) + 1e-9).cast("int"), F.least(F.lit(FEW), F.size("codes") - 1))
+    sketch = [parity(F.col("codes"), part).alias(f"s{part}") for part in range(SKETCH_LONGS)]
+    hashed = hashed.select("doc_id", "doc", "at", "id", "size", changed.alias("n"), F.slice("codes", 1, changed + 1).alias("codes"), *sketch).checkpoint()
+
+    own = ["size", "n", *[f"s{part}" for part in range(SKETCH_LONGS)]]
+    distinct = hashed.groupBy("id").agg(F.first(F.struct(*own, "codes")).alias("x")).select("id", "x.*")
+    # Similar lines are at most one step apart in length; a key covers three steps and the one before.
+    step = F.log("size") / -log(similarity)
+    spans = F.array_distinct(F.array(F.floor(step / 3), F.floor((step + 1.001) / 3)))
+    rows = distinct.select("id", *own, "codes", F.explode(spans).alias("span")).select("id", *own, "span", F.explode("codes").alias("code"))
+    rows = rows.select("id", *own, F.xxhash64("code", "span").alias("key"))
 
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def verify(pairs: DataFrame) -> DataFrame:
+        used = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        texts = lines.select(F.xxhash64("line").alias("id"), "line").join(used, "id", "left_semi").groupBy("id").agg(F.first("line").alias("line"))
         both = pairs.join(texts.withColumnsRenamed({"id": "a", "line": "line_a"}), "a").join(texts.withColumnsRenamed({"id": "b", "line": "line_b"}), "b")
-        most = F.floor((1 - similarity) * F.greatest(F.length("line_a"), F.length("line_b"))).cast("int")
-        close = F.abs(F.length("line_a") - F.length("line_b")) <= most
+        most = F.floor((1 - similarity) * F.greatest(F.length("line_a"), F.length("line_b")) + 1e-9).cast("int")
         # Few rows but much work each: spread over all tasks, whatever their bytes.
-        both = both.withColumn("most", most).filter(close).repartition(tasks, "a", "b")
+        both = both.withColumn("most", most).repartition(tasks, "a", "b")
         return both.filter(F.expr("levenshtein(line_a, line_b, most) >= 0")).select("a", "b")
 
-    groups = grouped(rows, f"bit_count(print_a ^ print_b) <= {DIFFERENT}", verify)
+    different = " + ".join(f"bit_count(s{part}_a ^ s{part}_b)" for part in range(SKETCH_LONGS))
+    near = f"abs(size_a - size_b) <= {1 - similarity} * greatest(size_a, size_b) + 1e-9"
+    groups = grouped(rows, f"{near} AND {different} <= n_a + n_b", verify)
     placed = hashed.select("doc_id", "doc", "at", "id").join(groups, "id", "left").select("doc_id", "doc", "at", F.coalesce("component", "id").alias("group"))
     order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "doc", "at")
     first = placed.groupBy("group").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").select("group", "first")
