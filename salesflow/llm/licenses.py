@@ -1,16 +1,15 @@
 """Find license notices in documents by an exact set-similarity join with notice templates.
 
-A text block (a line) matches a template when it holds at least the share
-``threshold`` of the template's distinct words. The join finds every such block:
+A run of words matches a template when it holds at least the share ``threshold`` of the
+template's distinct words and is about as long: with w words in the template, at most
+``w / threshold``. Line breaks don't matter. The join finds every such run:
 
 * Template words are ordered by their frequency over all documents, rarest first.
 * Prefix filter: a match must hold one of the ``n - needed + 1`` rarest words of a
-  template of n words, so other blocks never leave the scan.
-* Length filter: a block with fewer words than needed can't match.
-* Position filter: from the first common word on, template and block must both have
-  enough words left in that order.
+  template of n distinct words, so only the words around these leave the scan.
+* Count filter: a neighbourhood with fewer template words than needed can't match.
 
-Candidates are then verified on their word sets.
+Candidates are then verified on every run around the rare word.
 """
 
 from __future__ import annotations
@@ -74,13 +73,16 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     ``n_words``; ``n_base``, ``first_word`` and ``last_word``: count, smallest and largest
     start (in words from 0, else null) of the places of ``PHRASES``; ``base_labels`` of these
     phrases; ``labels`` with those of matching templates too (distinct, sorted, joined by
-    commas, empty if none); ``score``: the best share of a template found in one block, 1
+    commas, empty if none); ``score``: the best share of a template found in one run, 1
     for a phrase, 0 without any. A null text counts as empty.
     """
     shared_root(docs.sparkSession)
     new = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
     kept = [c for c in docs.columns if c not in new]
-    sets = [(label, sorted(set(re.findall(f"[^{SEPARATORS}]+", text.lower())))) for label, text in templates]
+    read_templates = [(label, re.findall(f"[^{SEPARATORS}]+", text.lower())) for label, text in templates]
+    sets = [(label, sorted(set(words))) for label, words in read_templates]
+    widths = [math.floor(len(words) / threshold + 1e-9) for _, words in read_templates]
+    reach = max(widths) - 1
     vocabulary = sorted({w for _, words in sets for w in words})
 
     # One count per template word comes back from all documents.
@@ -94,10 +96,16 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     rare = F.array(*[F.lit(order[r]) for r in prefixes])
     ordered = F.array(*map(F.lit, order))
 
-    def blocks(lower: Column) -> Column:
-        sets_of = F.transform(F.split(lower, "\n"), lambda line: words_of(line))
-        near = F.filter(sets_of, lambda w: (F.size(w) >= fewest) & F.arrays_overlap(w, rare))
-        return F.transform(near, lambda w: F.sort_array(F.transform(F.array_intersect(w, ordered), lambda x: F.array_position(ordered, x).cast("int") - 1)))
+    def blocks(words: Column) -> Column:
+        """Ranks of the words around each rare one (-1 for other words), and its own place among them."""
+
+        def around(w: Column) -> Column:
+            places = F.filter(F.transform(w, lambda x, i: F.when(F.array_contains(rare, x), i)), lambda i: i.isNotNull())
+            near = F.transform(places, lambda i: F.struct(F.least(i, F.lit(reach)).alias("place"), F.slice(w, F.greatest(i - reach, F.lit(0)) + 1, F.least(i, F.lit(reach)) + reach + 1).alias("near")))
+            near = F.filter(near, lambda b: F.size(F.array_intersect(b["near"], ordered)) >= fewest)
+            return F.transform(near, lambda b: F.struct(b["place"].alias("place"), F.transform(b["near"], lambda x: F.array_position(ordered, x).cast("int") - 1).alias("ranks")))
+
+        return bound(words, around)
 
     starts = [phrase_starts(F.col("__words"), phrase) for phrase in PHRASES]
     spaced = F.concat_ws(" ", F.lit(""), "__words", F.lit(""))
@@ -112,7 +120,7 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
             *kept,
             F.size("__words").cast("long").alias("n_words"),
             F.when(some, F.array(*starts)).otherwise(F.array(*[none] * len(starts))).alias("__at"),
-            F.when(F.arrays_overlap("__words", rare), blocks(F.col("__lower"))).alias("__blocks"),
+            F.when(F.arrays_overlap("__words", rare), blocks(F.col("__words"))).alias("__blocks"),
         )
         .select(*kept, "n_words", *[F.col("__at")[k].alias(f"__at{k}") for k in range(len(starts))], "__blocks")
         .select(
@@ -129,15 +137,16 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     )
 
     spark = docs.sparkSession
-    index = spark.createDataFrame([(r, k, label, ranks, needed, i) for i, (label, ranks, needed) in enumerate(ranked) for k, r in enumerate(ranks[: len(ranks) - needed + 1])], "rank int, at int, label string, ranks array<int>, needed int, template int")
-    candidates = (
-        scanned.select("__row", F.explode("__blocks").alias("block"))
-        .select("__row", "block", F.posexplode("block").alias("place", "rank"))
-        .join(index, "rank")
-        .filter("least(size(ranks) - at, size(block) - place) >= needed")
-    )
-    common = F.size(F.array_intersect("block", "ranks"))
-    matches = candidates.filter(common >= F.col("needed")).groupBy(F.col("__row").alias("__match")).agg(F.collect_set("label").alias("__more"), F.max(common / F.size("ranks")).alias("__share"))
+    index = spark.createDataFrame([(r, label, ranks, needed, width) for (label, ranks, needed), width in zip(ranked, widths, strict=True) for r in ranks[: len(ranks) - needed + 1]], "rank int, label string, template array<int>, needed int, width int")
+    candidates = scanned.select("__row", F.explode("__blocks").alias("block")).select("__row", "block.*", F.get("block.ranks", F.col("block.place")).alias("rank")).join(index, "rank")
+
+    def held(before: Column) -> Column:
+        """Template words in the run that starts ``before`` words ahead of the rare one."""
+        start = F.col("place") - before
+        return F.size(F.array_intersect(F.slice("ranks", F.greatest(start, F.lit(0)) + 1, F.col("width") + F.least(start, F.lit(0))), "template"))
+
+    candidates = candidates.withColumn("common", F.array_max(F.transform(F.sequence(F.lit(0), F.col("width") - 1), held)))
+    matches = candidates.filter("common >= needed").groupBy(F.col("__row").alias("__match")).agg(F.collect_set("label").alias("__more"), F.max(F.col("common") / F.size("template")).alias("__share"))
     joined = scanned.join(matches, F.col("__row") == F.col("__match"), "left")
     all_labels = F.array_union("__base", F.coalesce("__more", F.array().cast("array<string>")))
     return joined.select(
