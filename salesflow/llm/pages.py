@@ -1,6 +1,6 @@
 """Extract the main text of web pages by deducing the template that a host's pages share.
 
-Tokens of a page are its tags with their classes, and short texts outside the article.
+Tokens of a page are its tags with their classes, and its texts, also those inside the article.
 Tokens that occur equally often on each page of a host have the same occurrence vector and
 form an equivalence class. Classes of two or more tokens that stand once on most pages
 make the template. It cuts a page into slots, in which repeated tags (list items,
@@ -17,6 +17,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -36,8 +37,6 @@ NOISE_NAMES = re.compile(
     r"|pagination|popup|promo\w*|related|replies|reply|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widgets?)(?=$|[\s_-])",
     re.I,
 )
-#: Longest text outside an article that may belong to the template, in words.
-SHORT = 40
 
 
 def host_of(url: str) -> Column:
@@ -87,16 +86,16 @@ def blocks_of(page: str) -> Iterator[tuple[str, str, bool, bool, int]]:
     yield from block()
 
 
-def token_of(tag: str, text: str, article: bool) -> str:
-    """What stands for a tag or text in occurrence vectors; empty for texts that can't be template."""
-    return tag or ("" if article or text.count(" ") >= SHORT else f"= {text}")
+def token_of(tag: str, text: str) -> str:
+    """What stands for a tag or a text in occurrence vectors; texts enter as digests, whatever their length."""
+    return tag or f"= {blake2b(text.encode('utf-8', 'replace'), digest_size=8).hexdigest()}"
 
 
 def main_text(page: str | None, template: set[str]) -> str:
     """Blocks of the remaining slots, one per line."""
     slots: list[list[tuple[str, bool, int]]] = [[]]
     for tag, text, noise, article, linked in blocks_of(page or ""):
-        token = token_of(tag, text, article)
+        token = token_of(tag, text)
         if token in template:
             slots.append([])
         elif text and not noise:
@@ -111,8 +110,8 @@ def token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html", 4 << 20):
         rows = []
         for page, host, text in zip(*(batch[c].to_pylist() for c in ("page", "host", "html")), strict=True):
-            counts = Counter(token_of(tag, words, article) for tag, words, _, article, _ in blocks_of((text or b"").decode("utf-8", "replace")))
-            rows += [(host, token, page, n) for token, n in counts.items() if token]
+            counts = Counter(token_of(tag, words) for tag, words, *_ in blocks_of((text or b"").decode("utf-8", "replace")))
+            rows += [(host, token, page, n) for token, n in counts.items()]
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["host", "token", "page", "n"])
 
