@@ -20,8 +20,12 @@ from pyspark.sql import functions as F
 from salesflow.llm.links import grouped
 from salesflow.session import shared_root
 
+#: White space that counts as a space.
+BLANK = "\t\r\x0b\x0c"
 #: Characters that don't count in a comparison.
-IGNORED = "0123456789.,;:!?\"'()[]{}-_*#%&$|<>/\\\t\r\x0b\x0c"
+IGNORED = "0123456789.,;:!?\"'()[]{}-_*#%&$|<>/\\"
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese characters, whose words have no spaces between them.
+UNSPACED = "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]"
 #: Lines are compared if the share of distinct words that differ is at most so many times that of edited characters
 #: (an edit mostly leaves some of a changed word's characters), or if at most ``FEW`` words differ.
 SPREAD, FEW = 5 / 3, 3
@@ -30,7 +34,12 @@ SKETCH_LONGS = 4
 
 
 def normal_line(line: Column) -> Column:
-    return F.btrim(F.lower(F.translate(line, IGNORED, "")))
+    return F.btrim(F.lower(F.translate(line, BLANK + IGNORED, " " * len(BLANK))))
+
+
+def line_words(line: Column) -> Column:
+    """Words between spaces; without spaces, each character with the next one counts as a word."""
+    return F.split(F.regexp_replace(line, f"({UNSPACED})(?=({UNSPACED}))", "$1$2 "), " +")
 
 
 def word_codes(words: Column) -> Column:
@@ -49,7 +58,7 @@ def parity(codes: Column, part: int) -> Column:
 def dedup_lines(docs: DataFrame, least_words: int = 5, similarity: float = 0.85) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, plus ``n_lines`` and ``n_removed``.
 
-    Lines under ``least_words`` words stay. Of each group of equal or similar lines, the
+    Lines under ``least_words`` words stay (in scripts without spaces, characters count). Of each group of equal or similar lines, the
     occurrence in the smallest ``doc_id`` stays (null ids last), there the first. Similar means
     an edit distance of at most ``1 - similarity`` of the longer line. Rows with the same id
     and text are treated alike, so their lines stay or go in all of them. Null texts stay
@@ -60,7 +69,7 @@ def dedup_lines(docs: DataFrame, least_words: int = 5, similarity: float = 0.85)
     identity = F.xxhash64("doc_id", "text").alias("doc")
     rows = docs.filter("text IS NOT NULL").select("doc_id", identity, "text", F.monotonically_increasing_id().alias("row"))
     lines = rows.select("doc_id", "doc", "row", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    lines = lines.select("doc_id", "doc", "row", "at", normal_line(F.col("line")).alias("line")).select("*", F.split("line", " +").alias("words"))
+    lines = lines.select("doc_id", "doc", "row", "at", normal_line(F.col("line")).alias("line")).select("*", line_words(F.col("line")).alias("words"))
     lines = lines.filter(F.size("words") >= least_words)
     hashed = lines.select("doc_id", "doc", "at", F.xxhash64("line").alias("id"), F.length("line").alias("size"), word_codes(F.col("words")).alias("codes"))
     changed = F.greatest(F.floor(F.size("codes") * (SPREAD * (1 - similarity)) + 1e-9).cast("int"), F.least(F.lit(FEW), F.size("codes") - 1))
