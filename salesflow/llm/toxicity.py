@@ -4,7 +4,7 @@ The network reads windows of words. A word enters with what labelled texts say a
 it as a word and about its character runs, so that inflected and unseen forms of
 toxic words count too. Two recurrent passes, one each way, give every word a state;
 attention weighs the states, and their mean decides. A document scores as its worst
-window. Windows overlap, so that no phrase is cut in all of them.
+window. Windows overlap by half, so that no phrase of up to 16 words is cut in all of them.
 
 The network is fitted with numpy on a bounded sample of labelled texts. Scoring runs
 over whole texts, many windows at a time.
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from salesflow.llm.batches import slices
 
-WINDOW, STRIDE, STATE, GRAM = 32, 24, 8, 4
+WINDOW, STRIDE, STATE, GRAM = 32, 16, 8, 4
 #: At most so many labelled texts of each class, each under so many characters, fit the network.
 SAMPLE_TEXTS, SAMPLE_CHARS = 2000, 30_000
 #: Words whose inputs a worker keeps before it starts afresh.
