@@ -1,4 +1,4 @@
-"""One function ``(spark, data_dir)`` per operator: it reads whole tables and returns a digest per row."""
+"""One function per operator: it reads whole tables, or takes them, and returns a digest per row."""
 
 from __future__ import annotations
 
@@ -8,15 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.llm.bpe import encode_texts
+from salesflow.llm.dialogues import apply_edits, digest_conversations, find_edits
 from salesflow.llm.licenses import scan_licenses
 from salesflow.llm.line_dedup import dedup_lines
 from salesflow.llm.mixing import mix_sources
 from salesflow.llm.neighbours import nearest_neighbours
 from salesflow.llm.ngram_join import join_similar
 from salesflow.llm.pages import extract_main_text
+from salesflow.llm.periods import find_runs
 from salesflow.llm.ppm import score_texts
 from salesflow.llm.quality import quality_verdicts
 from salesflow.llm.toxicity import fit_toxicity, score_toxicity
+from salesflow.llm.url_filter import judge_urls
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -94,3 +97,39 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest neighbours of every twentieth vector among all others."""
     return nearest_neighbours(table(spark, data_dir, "embeddings"), "vec_id % 20 = 0")
+
+
+#: Addresses that are decided by hand; the rest is left to the link graph.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def url_verdicts(pages: DataFrame) -> DataFrame:
+    """Whether each page's address is allowed or blocked, and by which rule."""
+    return judge_urls(pages.select("page_id", "url", "html"), URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and a digest of the repaired turns for every ``conv_id`` of ``conversations``, with turns or without."""
+    edits = find_edits(turns).checkpoint()
+    digests = digest_conversations(apply_edits(turns, edits))
+    every = conversations.select("conv_id").distinct().join(edits, "conv_id", "left").join(digests, "conv_id", "left")
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    return every.select("conv_id", *counts, F.coalesce("audit", F.lit("")).alias("audit"), F.coalesce("sha256", F.sha2(F.lit(b""), 256)).alias("repaired_sha256"))
+
+
+def word_runs(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of every document, the longest one, and digests of all runs and of the text without them."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    found = find_runs(docs.select("doc_id", "text")).withColumn("longest", longest)
+    length, period = F.col("longest")["length"], -F.col("longest")["period"]
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest")["start"]).alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
