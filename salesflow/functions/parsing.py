@@ -61,7 +61,3 @@ def is_valid_integer(c: str | Column) -> Column:
 
 def is_valid_decimal(c: str | Column) -> Column:
     return parse_decimal(c).isNotNull()
-
-
-def is_valid_order_date(c: str | Column) -> Column:
-    return parse_order_date(c).isNotNull()

@@ -83,7 +83,3 @@ def to_silver(bronze: DataFrame) -> DataFrame:
         if c not in with_month.columns:
             raise ValueError(f"bronze rows lack the lineage column {c!r}")
     return with_month.select(*SILVER_COLUMNS)
-
-
-def silver_typed_columns() -> list[tuple[str, T.DataType]]:
-    return list(SALES_FIELDS)

@@ -13,7 +13,7 @@ from salesflow.schema import DATE_COLUMN, DECIMAL_COLUMNS, INTEGER_COLUMNS, SALE
 _WS = "' \\t\\n\\r\\f'"
 
 
-def _typed_expr(c: str) -> str:
+def typed_field(c: str) -> str:
     if c in INTEGER_COLUMNS:
         return (
             f"CASE WHEN regexp_full_match({c}, '\\s*[+-]?[0-9]+\\s*') "
@@ -32,8 +32,8 @@ def _typed_expr(c: str) -> str:
     return c
 
 
-def _filled_expr(c: str) -> str:
-    e = _typed_expr(c)
+def filled_field(c: str) -> str:
+    e = typed_field(c)
     if c in INTEGER_COLUMNS:
         return f"COALESCE({e}, 0)"
     if c in DECIMAL_COLUMNS:
@@ -43,13 +43,13 @@ def _filled_expr(c: str) -> str:
 
 TYPED_LINES_CTE = (
     "typed_lines AS (SELECT "
-    + ", ".join(f"{_typed_expr(c)} AS {c}" for c in SALES_COLUMNS)
+    + ", ".join(f"{typed_field(c)} AS {c}" for c in SALES_COLUMNS)
     + ", src_file, landed_at FROM order_lines_raw)"
 )
 
 CLEAN_LINES_CTE = (
     "WITH lines AS (SELECT "
-    + ", ".join(f"{_filled_expr(c)} AS {c}" for c in SALES_COLUMNS)
+    + ", ".join(f"{filled_field(c)} AS {c}" for c in SALES_COLUMNS)
     + ", src_file, landed_at FROM order_lines_raw)"
 )
 

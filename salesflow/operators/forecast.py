@@ -42,7 +42,7 @@ def forecast_smoothing(models: DataFrame, horizon: int = 12) -> DataFrame:
     )
 
 
-def _holdout_rows(series: DataFrame, holdout: int = HOLDOUT_MONTHS) -> DataFrame:
+def holdout_rows(series: DataFrame, holdout: int = HOLDOUT_MONTHS) -> DataFrame:
     """Collected series with the last ``holdout`` months (all but the first if shorter) split off."""
     c = collect_series(series)
     hold = F.least(F.lit(holdout), F.col("n") - 1)
@@ -53,6 +53,7 @@ def _holdout_rows(series: DataFrame, holdout: int = HOLDOUT_MONTHS) -> DataFrame
         "hold",
         "n_train",
         F.slice("ys", 1, F.col("n_train")).alias("train_ys"),
+        F.slice("obs", 1, F.col("n_train")).alias("train_obs"),
         _count_true(F.slice("obs", 1, F.col("n_train"))).alias("train_n_obs"),
         F.slice("ys", F.col("n_train") + 1, F.col("hold")).alias("test_ys"),
         F.add_months("first_ds", F.col("n_train") - 1).alias("train_last_ds"),
@@ -61,7 +62,7 @@ def _holdout_rows(series: DataFrame, holdout: int = HOLDOUT_MONTHS) -> DataFrame
 
 def forecast_vs_actual(series: DataFrame, holdout: int = HOLDOUT_MONTHS) -> DataFrame:
     """Forecasts of each key's held-out months from the months before them, beside the actuals."""
-    rows = _holdout_rows(series, holdout)
+    rows = holdout_rows(series, holdout)
     fitted = fit_smoothing(rows, ys="train_ys", n_obs="train_n_obs").filter(F.col("status") == "ok")
     steps = fitted.withColumn("h", F.explode(F.sequence(F.lit(1), F.col("hold"))))
     yhat = smoothing_forecast_value(F.col("level"), F.col("trend"), F.col("season"), F.col("h"), F.col("model"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.functions.money import money_total, round_money
-from salesflow.functions.parsing import parse_order_date
+from salesflow.functions.parsing import parse_decimal, parse_integer, parse_order_date
 from salesflow.operators.clean import clean_lines, typed_field
 from salesflow.schema import DATE_COLUMN, LANDED_AT, NUMERIC_COLUMNS, SALES_COLUMNS, SRC_FILE
 
@@ -177,3 +177,19 @@ def calendar_id_mismatches(raw: DataFrame) -> DataFrame:
         off("QTR_ID", q).alias("n_quarter"),
         off("MONTH_ID", m).alias("n_month"),
     )
+
+
+def implausible_amounts(raw: DataFrame, factor: int = 10) -> DataFrame:
+    """Landed lines whose amount is over ``factor`` times quantity times price, or under that part of it.
+
+    Signs don't matter, and the comparison is exact. Lines without a valid amount, quantity or
+    price, or where quantity times price is 0, are left out.
+    """
+    exact = lambda c: F.col(c).try_cast("decimal(38, 6)")
+    typed = raw.select(SRC_FILE, "ORDERNUMBER", "ORDERLINENUMBER", parse_decimal("SALES").alias("sales"), parse_integer("QUANTITYORDERED").alias("quantity"), parse_decimal("PRICEEACH").alias("price"))
+    priced = typed.withColumn("expected", F.try_multiply(F.col("quantity").cast("decimal(10, 0)"), F.col("price").try_cast("decimal(27, 6)")))
+    amount, expected = F.abs(exact("sales")), F.abs(F.col("expected"))
+    far = (amount > expected * factor) | (amount * factor < expected)
+    return priced.filter((F.col("expected") != 0) & far).select(
+        SRC_FILE, "ORDERNUMBER", "ORDERLINENUMBER", "sales", F.col("expected").cast("double").alias("expected"), (F.col("sales") / F.col("expected").cast("double")).alias("ratio")
+    )

@@ -4,7 +4,7 @@ from salesflow.operators.clean_sql import (
     CLEAN_LINES_CTE,
     MONEY_SUM,
     TYPED_LINES_CTE,
-    _typed_expr,
+    typed_field,
 )
 from salesflow.schema import DATE_COLUMN, NUMERIC_COLUMNS, SALES_COLUMNS
 
@@ -13,7 +13,7 @@ _TYPED = NUMERIC_COLUMNS + [DATE_COLUMN]
 
 def _invalid(c: str) -> str:
     if c in _TYPED:
-        return f"count(*) FILTER (WHERE {c} IS NOT NULL AND ({_typed_expr(c)}) IS NULL)"
+        return f"count(*) FILTER (WHERE {c} IS NOT NULL AND ({typed_field(c)}) IS NULL)"
     return "0"
 
 
@@ -27,7 +27,7 @@ DATA_QUALITY_REPORT_SQL = "\nUNION ALL\n".join(
 _REQUIRED = ["ORDERNUMBER", "ORDERLINENUMBER", "QUANTITYORDERED", "PRICEEACH", "SALES", "ORDERDATE"]
 _REASONS = (
     "list_filter(["
-    + ", ".join(f"CASE WHEN ({_typed_expr(c)}) IS NULL THEN '{c}' END" for c in _REQUIRED)
+    + ", ".join(f"CASE WHEN ({typed_field(c)}) IS NULL THEN '{c}' END" for c in _REQUIRED)
     + ", CASE WHEN PRODUCTLINE IS NULL THEN 'PRODUCTLINE' END], lambda x: x IS NOT NULL)"
 )
 
@@ -52,7 +52,7 @@ FROM j GROUP BY 1
 
 LATE_ARRIVALS_REPORT_SQL = f"""
 WITH t AS (SELECT CAST(date_trunc('month', CAST(landed_at AS DATE)) AS DATE) AS landed_month,
-                  {_typed_expr('ORDERDATE')} AS d, CAST(landed_at AS DATE) AS ld
+                  {typed_field('ORDERDATE')} AS d, CAST(landed_at AS DATE) AS ld
            FROM order_lines_raw),
 u AS (SELECT landed_month, d, CAST(ld - d AS INTEGER) AS lag FROM t)
 SELECT landed_month, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(d) AS BIGINT) AS n_dated,
@@ -102,3 +102,11 @@ SELECT CAST(landed_at AS DATE) AS landed_day, CAST(count(*) AS BIGINT) AS n_rows
        CAST(count(*) FILTER (WHERE PRODUCTLINE IS NULL) AS BIGINT) AS n_null_productline
 FROM typed_lines GROUP BY 1
 """
+
+IMPLAUSIBLE_AMOUNTS_SQL = f"""
+WITH {TYPED_LINES_CTE.replace("typed_lines AS (SELECT", "typed_lines AS (SELECT ORDERNUMBER AS raw_order, ORDERLINENUMBER AS raw_line,")},
+e AS (SELECT *, QUANTITYORDERED * CAST(PRICEEACH AS DECIMAL(18, 6)) AS expected, CAST(SALES AS DECIMAL(24, 6)) AS amount FROM typed_lines)
+SELECT src_file, raw_order AS ORDERNUMBER, raw_line AS ORDERLINENUMBER, SALES AS sales,
+       CAST(expected AS DOUBLE) AS expected, SALES / CAST(expected AS DOUBLE) AS ratio
+FROM e WHERE expected <> 0 AND (abs(amount) > 10 * abs(expected) OR 10 * abs(amount) < abs(expected))
+"""

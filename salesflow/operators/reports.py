@@ -242,6 +242,27 @@ def customer_order_summary(lines: DataFrame) -> DataFrame:
     )
 
 
+def worse_customers(summary: DataFrame, value: str) -> DataFrame:
+    """For each distinct ``value``, how many rows of ``summary`` have a smaller one."""
+    counts = summary.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    return global_running_total(counts, [F.col(value).asc()], "_n", "_up_to").select(value, (F.col("_up_to") - F.col("_n")).alias(f"_{value}"))
+
+
+def customer_rfm_scores(lines: DataFrame) -> DataFrame:
+    """Scores from 1 to 5 per customer for recency, frequency and amount of orders; equal values get equal scores.
+
+    A score is ``1 + floor(5 * w / N)``, where ``w`` of the ``N`` dated customers do worse. Customers
+    are counted per distinct value first, and the counts are summed up in order over all tasks.
+    """
+    summary = customer_order_summary(lines).filter("last_order IS NOT NULL").select("CUSTOMERNAME", "last_order", "n_orders", "total_sales")
+    every = summary.agg(F.count(F.lit(1)).alias("n")).scalar()
+    scored = summary
+    for value in ("last_order", "n_orders", "total_sales"):
+        scored = scored.join(worse_customers(summary, value), value)
+    score = lambda value: (1 + F.floor(5 * F.col(f"_{value}") / every)).cast("int")
+    return scored.select(*summary.columns, score("last_order").alias("r_score"), score("n_orders").alias("f_score"), score("total_sales").alias("m_score"))
+
+
 def sales_cube(lines: DataFrame) -> DataFrame:
     """Sales and lines for all 8 groupings of territory, product line and year.
 

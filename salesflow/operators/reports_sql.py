@@ -179,3 +179,11 @@ SELECT PRODUCTLINE, month_start, CAST(count(*) AS BIGINT) AS n_products,
        CAST(count(*) FILTER (WHERE month_start = first_month) AS BIGINT) AS n_new
 FROM f GROUP BY 1, 2
 """
+
+CUSTOMER_RFM_SCORES_SQL = f"""
+SELECT CUSTOMERNAME, last_order, n_orders, total_sales,
+       CAST(1 + 5 * (rank() OVER (ORDER BY last_order) - 1) // count(*) OVER () AS INTEGER) AS r_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY n_orders) - 1) // count(*) OVER () AS INTEGER) AS f_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY total_sales) - 1) // count(*) OVER () AS INTEGER) AS m_score
+FROM ({CUSTOMER_ORDER_SUMMARY_SQL}) WHERE last_order IS NOT NULL
+"""

@@ -20,9 +20,9 @@ collapse to zero are set to 0.  Parameters are stored in original units, so
 forecasting is plain column arithmetic.
 
 The fit is an iterative solver over one series, which Spark's built-in
-functions cannot express, so it runs in ``applyInPandas``: series are
-shuffled by key and each task fits its series with NumPy.  A series holds
-one row per month, so no group grows with the number of order lines.
+functions cannot express, so it runs in ``mapInArrow``: series are
+shuffled by key, and each task solves series of the same length together with NumPy.
+A series holds one value per month, so none grows with the number of order lines.
 
 ``trend_month_effects_fit`` is the closed-form core of the same model
 without changepoints and priors (a line plus one effect per calendar
@@ -33,9 +33,10 @@ from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,9 +55,12 @@ VARIANCE_FLOOR = 1e-8
 L1_EPSILON = 1e-9
 L1_ZERO = 1e-7
 
-TREND_MODEL_SCHEMA = (
-    "key string, model string, status string, n_obs bigint, first_ds date, last_ds date, sse double, "
-    "intercept double, slope double, changepoints array<double>, deltas array<double>, fourier array<double>"
+#: Series solved together at most; their matrices take about 12 MB.
+STACKED = 1000
+
+FIT_SCHEMA = (
+    "key string, n_obs bigint, first_ds date, last_ds date, sse double, "
+    "intercept double, slope double, changepoints array<double>, deltas array<double>, fourier array<double>, converged boolean"
 )
 
 
@@ -81,84 +85,81 @@ def changepoint_months(n: int) -> np.ndarray:
     return idx.astype(float)
 
 
-def fit_trend_arrays(t: np.ndarray, y: np.ndarray) -> dict:
-    """Posterior mode of the trend-seasonal model for one series (t in months from 0)."""
-    n = len(y)
-    scale = float(np.max(np.abs(y))) if n else 0.0
-    if scale == 0.0:
-        scale = 1.0
-    span = float(t[-1] - t[0]) if n > 1 else 1.0
-    span = span if span > 0 else 1.0
-    ys = y / scale
-    ts = t / span
+def fit_trend_arrays(t: np.ndarray, ys: np.ndarray) -> dict[str, np.ndarray]:
+    """Posterior modes of the trend-seasonal model for series with the same months ``t`` (from 0), one per row of ``ys``.
+
+    All series are solved together: each sweep is one stack of small linear systems, in
+    which only series that still change take part.
+    """
+    count, n = ys.shape
+    scale = np.max(np.abs(ys), axis=1)
+    scale[scale == 0.0] = 1.0
+    span = float(t[-1] - t[0]) or 1.0
+    ts, y = t / span, ys / scale[:, None]
     cps = changepoint_months(n)
-    cols = [np.ones(n), ts]
-    kinds = ["trend", "trend"]
-    for c in cps:
-        cols.append(np.maximum(0.0, ts - c / span))
-        kinds.append("changepoint")
+    hinges = np.maximum(0.0, ts[:, None] - cps[None, :] / span)
     seasonal = n >= SEASONAL_MIN_MONTHS
-    if seasonal:
-        ff = fourier_features(t)
-        for j in range(ff.shape[1]):
-            cols.append(ff[:, j])
-            kinds.append("season")
-    X = np.column_stack(cols)
-    p = X.shape[1]
-    gram = X.T @ X
-    xty = X.T @ ys
-    is_cp = np.array([k == "changepoint" for k in kinds])
-    prior_var = np.array(
-        [TREND_PRIOR_SCALE**2 if k == "trend" else SEASONALITY_PRIOR_SCALE**2 for k in kinds], dtype=float
-    )
-    sigma2 = max(float(np.var(ys)), VARIANCE_FLOOR)
-    beta = np.linalg.solve(gram + np.diag(sigma2 / prior_var), xty)
+    X = np.column_stack([np.ones(n), ts, hinges] + ([fourier_features(t)] if seasonal else []))
+    gram, xty = X.T @ X, y @ X
+    is_cp = np.zeros(X.shape[1], bool)
+    is_cp[2 : 2 + len(cps)] = True
+    prior_var = np.full(X.shape[1], SEASONALITY_PRIOR_SCALE**2)
+    prior_var[:2] = TREND_PRIOR_SCALE**2
+
+    def solve(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        systems = gram[None] + weights[:, :, None] * np.eye(len(gram))[None]
+        return np.linalg.solve(systems, xty[rows][:, :, None])[:, :, 0]
+
+    sigma2 = np.maximum(y.var(axis=1), VARIANCE_FLOOR)
+    rows = np.arange(count)
+    beta = solve(sigma2[:, None] / prior_var, rows)
     for _ in range(MAX_SWEEPS):
         # Local quadratic approximation of the Laplace prior: |d| ~ d^2 / |d_old|,
         # so each step is a ridge solve with weights from the previous estimate.
-        weights = np.where(
-            is_cp,
-            sigma2 / (CHANGEPOINT_PRIOR_SCALE * np.maximum(np.abs(beta), L1_EPSILON)),
-            sigma2 / prior_var,
-        )
-        new = np.linalg.solve(gram + np.diag(weights), xty)
-        resid = ys - X @ new
-        sigma2 = max(float(resid @ resid) / n, VARIANCE_FLOOR)
-        change = float(np.max(np.abs(new - beta))) if p else 0.0
-        beta = new
-        if change < TOLERANCE:
+        ridge = np.where(is_cp, CHANGEPOINT_PRIOR_SCALE * np.maximum(np.abs(beta[rows]), L1_EPSILON), prior_var)
+        new = solve(sigma2[rows, None] / ridge, rows)
+        sigma2[rows] = np.maximum(((y[rows] - new @ X.T) ** 2).mean(axis=1), VARIANCE_FLOOR)
+        moved = np.max(np.abs(new - beta[rows]), axis=1) >= TOLERANCE
+        beta[rows] = new
+        rows = rows[moved]
+        if not len(rows):
             break
     beta = np.where(is_cp & (np.abs(beta) < L1_ZERO), 0.0, beta)
-    k_cp = len(cps)
-    intercept = beta[0] * scale
-    slope = beta[1] * scale / span
-    deltas = beta[2 : 2 + k_cp] * scale / span
-    fourier = beta[2 + k_cp :] * scale if seasonal else np.zeros(N_FOURIER)
-    fitted = X @ beta * scale
+    converged = np.ones(count, bool)
+    converged[rows] = False
+    fitted = (beta @ X.T) * scale[:, None]
     return {
-        "intercept": float(intercept),
-        "slope": float(slope),
-        "changepoints": [float(c) for c in cps],
-        "deltas": [float(d) for d in deltas],
-        "fourier": [float(f) for f in fourier],
-        "sse": float(((y - fitted) ** 2).sum()),
+        "intercept": beta[:, 0] * scale,
+        "slope": beta[:, 1] * scale / span,
+        "changepoints": np.tile(cps, (count, 1)),
+        "deltas": beta[:, 2 : 2 + len(cps)] * scale[:, None] / span,
+        "fourier": beta[:, 2 + len(cps) :] * scale[:, None] if seasonal else np.zeros((count, N_FOURIER)),
+        "sse": ((ys - fitted) ** 2).sum(axis=1),
+        "converged": converged,
     }
 
 
-def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("ds")
-    key = pdf["key"].iloc[0]
-    n_obs = int(pdf["observed"].sum())
-    first_ds, last_ds = pdf["ds"].iloc[0], pdf["ds"].iloc[-1]
-    row = {"key": key, "model": "trend_seasonal", "n_obs": n_obs, "first_ds": first_ds, "last_ds": last_ds}
-    if n_obs < 2:
-        row.update(status="too_short", sse=None, intercept=None, slope=None, changepoints=None, deltas=None, fourier=None)
-    else:
-        ds = pd.to_datetime(pdf["ds"])
-        first = ds.iloc[0]
-        t = ((ds.dt.year - first.year) * 12 + (ds.dt.month - first.month)).to_numpy(dtype=float)
-        row.update(status="ok", **fit_trend_arrays(t, pdf["y"].to_numpy(dtype=float)))
-    return pd.DataFrame([row])
+FITTED = ["sse", "intercept", "slope", "changepoints", "deltas", "fourier", "converged"]
+
+
+def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        months, values = batch["t"].to_pylist(), batch["y"].to_pylist()
+        fits: list[tuple] = [(None,) * len(FITTED)] * len(months)
+        alike: dict[tuple, list[int]] = {}
+        for k, (t, enough) in enumerate(zip(months, batch["enough"].to_pylist(), strict=True)):
+            if enough:
+                alike.setdefault(tuple(t), []).append(k)
+        for t, members in alike.items():
+            for start in range(0, len(members), STACKED):
+                part = members[start : start + STACKED]
+                fit = fit_trend_arrays(np.array(t, float), np.array([values[k] for k in part], float))
+                for k, row in zip(part, zip(*(fit[name].tolist() for name in FITTED), strict=True), strict=True):
+                    fits[k] = row
+        types = [pa.float64()] * 3 + [pa.list_(pa.float64())] * 3 + [pa.bool_()]
+        arrays = [pa.array(column, kind) for column, kind in zip(zip(*fits, strict=True), types, strict=True)] if fits else [pa.array([], kind) for kind in types]
+        kept = ["key", "n_obs", "first_ds", "last_ds"]
+        yield pa.RecordBatch.from_arrays([*batch.select(kept).columns, *arrays], [*kept, *FITTED])
 
 
 def _ship_by_value() -> None:
@@ -169,14 +170,22 @@ def _ship_by_value() -> None:
 
 
 def fit_trend_seasonal(series: DataFrame) -> DataFrame:
-    """One trend-seasonal model row per key of a gap-filled monthly series."""
+    """One trend-seasonal model row per key of a monthly series.
+
+    ``converged`` is false if the parameters still changed in the last sweep; they are usable then, but not the mode.
+    """
     _ship_by_value()
+    points = F.array_sort(F.collect_list(F.struct("ds", "y")))
     # Fitting is compute-bound on tiny inputs, so spread the series over the
     # configured number of tasks instead of letting adaptive execution merge
     # them into one; the grouping then needs no further shuffle.
     parts = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = series.select("key", "ds", "y", "observed").repartition(parts, "key")
-    return rows.groupBy("key").applyInPandas(_fit_group, TREND_MODEL_SCHEMA)
+    rows = series.select("key", "ds", "y", "observed").repartition(parts, "key").groupBy("key")
+    rows = rows.agg(F.count_if("observed").alias("n_obs"), F.min("ds").alias("first_ds"), F.max("ds").alias("last_ds"), points.alias("points"))
+    months = F.transform("points", lambda p: months_apart(p["ds"], F.col("first_ds")))
+    fitted = rows.select("key", "n_obs", "first_ds", "last_ds", (F.col("n_obs") >= 2).alias("enough"), months.alias("t"), F.col("points.y").alias("y")).mapInArrow(_fit_batches, FIT_SCHEMA)
+    status = F.when(F.col("n_obs") >= 2, "ok").otherwise("too_short")
+    return fitted.select("key", F.lit("trend_seasonal").alias("model"), status.alias("status"), "n_obs", "first_ds", "last_ds", *FITTED)
 
 
 def trend_value(models_t: Column, intercept: Column, slope: Column, changepoints: Column, deltas: Column, fourier: Column) -> Column:

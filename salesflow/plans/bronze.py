@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from salesflow.operators.clean import clean_lines
 from salesflow.schema import BRONZE_SCHEMA, INGESTION_TIME, SALES_COLUMNS, SOURCE_FILE, SRC_FILE, TEXT_SCHEMA
-from salesflow.sources.files import CSV_OPTIONS, read_csv_positional_text, read_csv_text
+from salesflow.sources.files import CSV_OPTIONS
 from salesflow.sources.tables import replace_table
 
 # Landed exports end in .csv; unfinished uploads end in .part and are never read.
@@ -58,7 +58,7 @@ def ingest_bronze(spark: SparkSession, landing: str, bronze: str) -> str:
     return bronze
 
 
-def ingest_direct(spark: SparkSession, landing: str, table: str, copy_path: str, root: str) -> DataFrame:
+def ingest_direct(spark: SparkSession, landing: str, table: str, copy_path: str) -> DataFrame:
     """CSV straight to a typed, unpartitioned table and a Parquet copy; returns the copy read back.
 
     Fields bind by position; no record is dropped.  The copy is written
@@ -75,7 +75,7 @@ def ingest_direct(spark: SparkSession, landing: str, table: str, copy_path: str,
     typed = clean_lines(text).select(*SALES_COLUMNS)
     typed.write.mode("overwrite").option("compression", "snappy").parquet(copy_path)
     copy = spark.read.parquet(copy_path)
-    replace_table(copy, table, root)
+    replace_table(copy, table)
     return spark.read.parquet(copy_path)
 
 
@@ -121,11 +121,3 @@ def ingest_new_files(
 def read_bronze(spark: SparkSession, bronze: str) -> DataFrame:
     """Bronze rows; for a folder written by a stream only committed files are read."""
     return spark.read.schema(BRONZE_SCHEMA).parquet(bronze)
-
-
-def positional_text(spark: SparkSession, path: str) -> DataFrame:
-    return read_csv_positional_text(spark, path)
-
-
-def text_by_header(spark: SparkSession, path: str) -> DataFrame:
-    return read_csv_text(spark, path)

@@ -49,10 +49,10 @@ def run_sales_etl(spark: SparkSession, landing: str, root: str, namespace: str =
     """
     out = outputs_for(root, namespace)
     ingest_bronze(spark, landing, out.bronze)
-    build_silver(spark, out.bronze, out.silver, f"{root}/tables")
-    gold = publish_gold(spark, out.silver, out.gold, f"{root}/tables")
+    build_silver(spark, out.bronze, out.silver)
+    gold = publish_gold(spark, out.silver, out.gold)
     features = publish_features(spark, out.silver, out.features)
     series = training_series(features)
-    store_models(train_smoothing_models(series), out.smoothing_models, f"{root}/models")
-    store_models(fit_trend_seasonal(series), out.trend_models, f"{root}/models")
+    store_models(train_smoothing_models(series), out.smoothing_models)
+    store_models(fit_trend_seasonal(series), out.trend_models)
     return gold

@@ -12,16 +12,14 @@ from pyspark.sql import functions as F
 from salesflow.operators.forecast import forecast_smoothing, train_smoothing_models
 from salesflow.operators.series import monthly_series
 from salesflow.operators.trend import fit_trend_seasonal, forecast_trend_seasonal
-from salesflow.sources.tables import create_namespace, replace_table
+from salesflow.sources.tables import replace_table
 
 FORECAST_COLUMNS = ["key", "model", "ds", "yhat"]
 
 
-def store_models(models: DataFrame, table: str, root: str) -> DataFrame:
-    """Replace a model table (one folder per family under ``root``)."""
-    if "." in table:
-        create_namespace(models.sparkSession, table.rsplit(".", 1)[0])
-    replace_table(models, table, root)
+def store_models(models: DataFrame, table: str) -> DataFrame:
+    """Replace a model table (one per family)."""
+    replace_table(models, table)
     return models.sparkSession.table(table)
 
 
@@ -30,27 +28,19 @@ def training_series(features: DataFrame, key: str = "PRODUCTLINE", value: str =
     return monthly_series(features, key=key, value=value)
 
 
-def publish_forecasts(spark: SparkSession, series: DataFrame, table: str, root: str, horizon: int = 12) -> DataFrame:
+def publish_forecasts(spark: SparkSession, series: DataFrame, table: str, horizon: int = 12) -> DataFrame:
     """Replace the forecasts table with both families' forecasts: ``key, model, ds, yhat``."""
     smoothing = forecast_smoothing(train_smoothing_models(series), horizon).select(*FORECAST_COLUMNS)
     trend = forecast_trend_seasonal(fit_trend_seasonal(series), horizon).select(*FORECAST_COLUMNS)
     both = smoothing.unionByName(trend)
-    if "." in table:
-        create_namespace(spark, table.rsplit(".", 1)[0])
-    replace_table(both, table, root)
+    replace_table(both, table)
     return spark.table(table)
 
 
-def forecast_products(spark: SparkSession, features: DataFrame, model_table: str, forecast_table: str, root: str, horizon: int = 12) -> DataFrame:
+def forecast_products(spark: SparkSession, features: DataFrame, model_table: str, forecast_table: str, horizon: int = 12) -> DataFrame:
     """Fit a smoothing model per product code, store the models, and publish 12-month forecasts."""
     series = monthly_series(features, key="PRODUCTCODE", value="monthly_sales")
-    models = store_models(train_smoothing_models(series), model_table, root)
+    models = store_models(train_smoothing_models(series), model_table)
     fc = forecast_smoothing(models, horizon)
-    if "." in forecast_table:
-        create_namespace(spark, forecast_table.rsplit(".", 1)[0])
-    replace_table(fc, forecast_table, root)
+    replace_table(fc, forecast_table)
     return spark.table(forecast_table)
-
-
-def with_family(df: DataFrame, family: str) -> DataFrame:
-    return df.withColumn("family", F.lit(family))

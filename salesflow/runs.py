@@ -10,8 +10,11 @@ folder (``spark.checkpoint.dir``), each run into fresh folders.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from salesflow.operators import baskets as BA
 from salesflow.operators import forecast as FC
+from salesflow.operators import intervals as IV
 from salesflow.operators import quality as Q
 from salesflow.operators import reports as R
 from salesflow.operators import rollups as U
@@ -19,10 +22,11 @@ from salesflow.operators import series as SE
 from salesflow.operators import sketches as K
 from salesflow.operators import trend as TR
 from salesflow.operators.clean import clean_lines
+from salesflow.plans import current as CU
 from salesflow.plans import gold as G
 from salesflow.plans import models as M
 from salesflow.plans import silver as SV
-from salesflow.schema import SALES_COLUMNS
+from salesflow.schema import LANDED_AT, SALES_COLUMNS
 from salesflow.session import new_work_dir, unique_suffix
 
 
@@ -135,6 +139,14 @@ def customer_order_summary(spark, data_dir):
     return R.customer_order_summary(cleaned_lines(spark, data_dir))
 
 
+def customer_rfm_scores(spark, data_dir):
+    return R.customer_rfm_scores(cleaned_lines(spark, data_dir))
+
+
+def products_bought_together(spark, data_dir):
+    return BA.products_bought_together(order_lines(spark, data_dir))
+
+
 def sales_cube(spark, data_dir):
     return R.sales_cube(cleaned_lines(spark, data_dir))
 
@@ -175,10 +187,8 @@ def data_quality_report(spark, data_dir):
 
 def quarantine_bad_rows(spark, data_dir):
     run = unique_suffix()
-    root = new_work_dir(spark, "quarantine")
     return SV.quarantine_and_load(
-        spark, order_lines(spark, data_dir), f"sales.silver_{run}", f"sales.quarantine_{run}", root
-    )
+        spark, order_lines(spark, data_dir), f"sales.silver_{run}", f"sales.quarantine_{run}")
 
 
 def duplicate_lines_by_file(spark, data_dir):
@@ -197,22 +207,46 @@ def file_ingest_summary(spark, data_dir):
     return Q.file_ingest_summary(order_lines(spark, data_dir))
 
 
+def implausible_amounts(spark, data_dir):
+    return Q.implausible_amounts(order_lines(spark, data_dir))
+
+
 def calendar_id_mismatches(spark, data_dir):
     return Q.calendar_id_mismatches(order_lines(spark, data_dir))
 
 
 # -- incremental maintenance of silver and gold ----------------------------
 
+def landed_batches(spark: SparkSession, data_dir: str, cutoffs: tuple[str, ...] = ("2022-12-31", "2024-12-31")) -> list[DataFrame]:
+    """Landed lines in batches by landing time, as successive loads meet them; a cut-off belongs to the batch before it."""
+    lines = order_lines(spark, data_dir)
+    number = sum((F.col(LANDED_AT) > F.lit(c).cast("timestamp")).cast("int") for c in cutoffs)
+    return [lines.filter(number == k) for k in range(len(cutoffs) + 1)]
+
+
 def silver_upsert_latest(spark, data_dir):
     run = unique_suffix()
-    root = new_work_dir(spark, "upsert")
-    return SV.upsert_latest(spark, order_lines(spark, data_dir), f"sales.current_{run}", f"sales.upsert_quarantine_{run}", root)
+    for batch in landed_batches(spark, data_dir):
+        current = CU.upsert_latest(spark, batch, f"sales.current_{run}", f"sales.upsert_quarantine_{run}")
+    return current
+
+
+def order_status_history(spark, data_dir):
+    """Status periods of every order line, from batches in order of landing."""
+    run = unique_suffix()
+    for batch in landed_batches(spark, data_dir):
+        history = CU.record_statuses(spark, batch, f"sales.status_history_{run}")
+    return history
+
+
+def gold_restatements(spark, data_dir, cutoff: str = "2024-12-31 00:00:00"):
+    """Monthly figures that lines landed after the cut-off added or changed."""
+    return G.report_restatements(spark, cleaned_lines(spark, data_dir), cutoff, f"sales.gold_{unique_suffix()}")
 
 
 def gold_incremental_refresh(spark, data_dir, cutoff: str = "2024-12-31 00:00:00"):
     run = unique_suffix()
-    root = new_work_dir(spark, "gold_refresh")
-    return G.gold_incremental(spark, cleaned_lines(spark, data_dir), cutoff, f"sales.gold_{run}", root)
+    return G.gold_incremental(spark, cleaned_lines(spark, data_dir), cutoff, f"sales.gold_{run}")
 
 
 # -- series and models ------------------------------------------------------
@@ -231,16 +265,14 @@ def series_profile(spark, data_dir):
 
 def train_smoothing_models(spark, data_dir):
     run = unique_suffix()
-    root = new_work_dir(spark, "models")
     models = FC.train_smoothing_models(training_series(spark, data_dir))
-    return M.store_models(models, f"sales.models_exponential_smoothing_{run}", root)
+    return M.store_models(models, f"sales.models_exponential_smoothing_{run}")
 
 
 def train_trend_seasonal_models(spark, data_dir):
     run = unique_suffix()
-    root = new_work_dir(spark, "models")
     models = TR.fit_trend_seasonal(training_series(spark, data_dir))
-    return M.store_models(models, f"sales.models_trend_seasonal_{run}", root)
+    return M.store_models(models, f"sales.models_trend_seasonal_{run}")
 
 
 def trend_month_effects_fit(spark, data_dir):
@@ -255,6 +287,14 @@ def forecast_trend_seasonal(spark, data_dir, horizon: int = 12):
     return TR.forecast_trend_seasonal(TR.fit_trend_seasonal(training_series(spark, data_dir)), horizon)
 
 
+def forecast_intervals(spark, data_dir):
+    return IV.forecast_intervals(training_series(spark, data_dir))
+
+
+def forecast_interval_coverage(spark, data_dir):
+    return IV.interval_coverage(training_series(spark, data_dir))
+
+
 def forecast_vs_actual(spark, data_dir):
     return FC.forecast_vs_actual(training_series(spark, data_dir))
 
@@ -274,15 +314,13 @@ def forecast_backtest(spark, data_dir):
 
 def best_model_by_holdout(spark, data_dir):
     run = unique_suffix()
-    root = new_work_dir(spark, "model_choice")
     choice = FC.best_model_by_holdout(training_series(spark, data_dir))
-    return M.store_models(choice, f"sales.model_choice_{run}", root)
+    return M.store_models(choice, f"sales.model_choice_{run}")
 
 
 def publish_forecasts(spark, data_dir):
     run = unique_suffix()
-    root = new_work_dir(spark, "forecasts")
-    return M.publish_forecasts(spark, training_series(spark, data_dir), f"sales.forecasts_{run}", root)
+    return M.publish_forecasts(spark, training_series(spark, data_dir), f"sales.forecasts_{run}")
 
 
 def forecast_by_product(spark, data_dir):
@@ -290,5 +328,4 @@ def forecast_by_product(spark, data_dir):
     root = new_work_dir(spark, "product_forecasts")
     features = G.publish_product_features(cleaned_lines(spark, data_dir), f"{root}/features")
     return M.forecast_products(
-        spark, features, f"sales.product_models_{run}", f"sales.product_forecasts_{run}", root
-    )
+        spark, features, f"sales.product_models_{run}", f"sales.product_forecasts_{run}")

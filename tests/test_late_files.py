@@ -33,5 +33,5 @@ def test_direct_load_makes_its_namespace(spark, tmp_path):
     os.makedirs(landing)
     _land(landing, "a.csv", "7", 1_700_000_000)
     table = f"fresh_{uuid.uuid4().hex[:8]}.sales"
-    ingest_direct(spark, landing, table, str(tmp_path / "copy"), str(tmp_path / "tables"))
+    ingest_direct(spark, landing, table, str(tmp_path / "copy"))
     assert spark.table(table).count() == 1
