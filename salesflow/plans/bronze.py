@@ -1,6 +1,7 @@
 """Landing CSV exports as bronze Parquet.
 
-* ``ingest_bronze`` replaces the bronze folder with every landed file.
+* ``ingest_bronze`` replaces the bronze folder with every landed file, and
+  ``append_bronze`` adds files. Both match fields by header name, file by file.
 * ``ingest_direct`` binds the fixed schema by position and writes a typed
   table and a Parquet copy in one step.
 * ``ingest_new_files`` appends only files not loaded before.  It is a
@@ -12,10 +13,13 @@
 
 from __future__ import annotations
 
+import csv
 import time
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesflow.operators.clean import clean_lines
 from salesflow.schema import BRONZE_SCHEMA, INGESTION_TIME, SALES_COLUMNS, SOURCE_FILE, SRC_FILE, TEXT_SCHEMA
@@ -43,18 +47,49 @@ def landed_lines_as_bronze(lines: DataFrame) -> DataFrame:
     )
 
 
+def _landed(reader: DataFrameReader) -> DataFrameReader:
+    return reader.option("recursiveFileLookup", "true").option("pathGlobFilter", LANDED_FILE_GLOB)
+
+
+def files_by_header(spark: SparkSession, landing: str) -> list[tuple[list[str], list[str]]]:
+    """The different headers of the landed CSV files, as upper-case names, each with the files that have it."""
+    lines = _landed(spark.read).text(landing).select("value", F.monotonically_increasing_id().alias("at"), "_metadata.file_path", "_metadata.file_block_start")
+    headers = lines.filter("file_block_start = 0").groupBy("file_path").agg(F.min_by("value", "at").alias("header"))
+    # As many names as files, which Spark lists on the driver too before it reads them.
+    found = headers.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files")).orderBy("header").collect()
+    return [([name.strip().upper() for name in next(csv.reader([r.header.removeprefix("\ufeff")]))], r.files) for r in found if r.header.strip()]
+
+
 def read_landed_files(spark: SparkSession, landing: str) -> DataFrame:
-    """Every landed CSV file below ``landing`` (recursively), fields as text by header name."""
-    reader = spark.read.options(**CSV_OPTIONS).option("recursiveFileLookup", "true").option(
-        "pathGlobFilter", LANDED_FILE_GLOB
-    )
-    return reader.option("inferSchema", "false").csv(landing)
+    """Every landed CSV file below ``landing`` (recursively), fields as text by header name, with the file's URI.
+
+    Names are matched whatever their case and place, so exports of different versions can lie side by side.
+    The 25 export columns come first, NULL where a file lacks them, then ``source_file``, then new columns by name.
+    """
+    parts = []
+    for names, files in files_by_header(spark, landing):
+        schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+        rows = spark.read.options(**CSV_OPTIONS).option("enforceSchema", "true").schema(schema).csv(files)
+        parts.append(rows.select("*", F.col("_metadata.file_path").alias(SOURCE_FILE)))
+    nothing = spark.createDataFrame([], T.StructType([*TEXT_SCHEMA.fields, T.StructField(SOURCE_FILE, T.StringType())]))
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts, nothing)
+    return rows.select(*nothing.columns, *sorted(set(rows.columns) - set(nothing.columns)))
+
+
+def _as_bronze(rows: DataFrame) -> DataFrame:
+    new = [c for c in rows.columns if c not in (*SALES_COLUMNS, SOURCE_FILE)]
+    return rows.select(*SALES_COLUMNS, F.current_timestamp().alias(INGESTION_TIME), SOURCE_FILE, *new)
 
 
 def ingest_bronze(spark: SparkSession, landing: str, bronze: str) -> str:
     """Replace the bronze folder with all landed records, as text, plus lineage."""
-    rows = add_lineage(read_landed_files(spark, landing))
-    rows.write.mode("overwrite").option("compression", "snappy").parquet(bronze)
+    _as_bronze(read_landed_files(spark, landing)).write.mode("overwrite").option("compression", "snappy").parquet(bronze)
+    return bronze
+
+
+def append_bronze(spark: SparkSession, landing: str, bronze: str) -> str:
+    """Add the records of the files below ``landing`` to bronze, new columns included; older data files stay as they are."""
+    _as_bronze(read_landed_files(spark, landing)).write.mode("append").option("compression", "snappy").parquet(bronze)
     return bronze
 
 
@@ -121,3 +156,9 @@ def ingest_new_files(
 def read_bronze(spark: SparkSession, bronze: str) -> DataFrame:
     """Bronze rows; for a folder written by a stream only committed files are read."""
     return spark.read.schema(BRONZE_SCHEMA).parquet(bronze)
+
+
+def read_all_bronze(spark: SparkSession, bronze: str) -> DataFrame:
+    """Bronze rows with the columns that later exports added; these are NULL in older records."""
+    rows = spark.read.option("mergeSchema", "true").parquet(bronze)
+    return rows.select(*BRONZE_SCHEMA.names, *[c for c in rows.columns if c not in BRONZE_SCHEMA.names])
