@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -34,7 +34,7 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def grouped(
-    rows: DataFrame,
+    nodes: DataFrame,
     possible: str,
     verify: Callable[[DataFrame], DataFrame],
     centre: tuple[str, ...] = ("n", "id"),
@@ -42,7 +42,10 @@ def grouped(
     sketches: DataFrame | None = None,
     sketched: str = "true",
 ) -> DataFrame:
-    """Components over ``rows`` of (key, id, n, ...), as in :func:`components`; ids without links are left out.
+    """Components over ``nodes`` of (id, n, ..., keys), as in :func:`components`; ids without links are left out.
+
+    ``keys`` is an array of long integers; a key's place in it is ``at``. Most keys occur once, so keys and ids
+    alone are shuffled first, and only rows that share a key get the other columns.
 
     ``possible`` is a symmetric condition on a pair, whose columns end in ``_a`` and ``_b``.
     ``verify`` gets distinct pairs (a, b) and keeps the linked ones. A key's centre is its
@@ -51,9 +54,12 @@ def grouped(
     more columns per value of ``print``, which are too wide to stand at every key; ``sketched`` is a
     further condition for possible pairs that uses them in the second step.
     """
+    keyed = nodes.select("id", F.posexplode("keys").alias("at", "key"))
+    met = keyed.withColumn("rows", F.count(F.lit(1)).over(Window.partitionBy("key"))).filter("rows > 1").drop("rows")
+    rows = met.join(nodes.drop("keys"), "id").checkpoint()
     fields = [c for c in rows.columns if c != "key"]
     first = F.struct(*centre, *[c for c in fields if c not in centre])
-    centres = rows.groupBy("key").agg(F.min(first).alias("first"), F.min("n").alias("low"), F.count(F.lit(1)).alias("rows")).filter("rows > 1").drop("rows")
+    centres = rows.groupBy("key").agg(F.min(first).alias("first"), F.min("n").alias("low"))
     shared = rows.join(centres, "key").filter(able).drop("low").checkpoint()
 
     def distinct(pairs: DataFrame) -> DataFrame:
