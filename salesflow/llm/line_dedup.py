@@ -1,10 +1,10 @@
 """Remove lines that repeat, exactly or nearly, across a corpus; one occurrence of each stays.
 
-Lines are compared in a normal form. Equal ones meet by hash. Others meet by their words:
-if at most ``m`` distinct words of each line are missing in the other, then the first
-``m + 1`` words of both, in any order that holds for all lines, have one in common. Long
-words come first in that order, as they are rare. Pairs that meet are verified by edit
-distance, and linked lines form groups.
+Lines are compared in a normal form. Equal ones meet by hash. Others meet by pairs of
+neighbouring words: a changed word changes two of them at most, so if at most ``m`` words
+of a line changed, the first ``2 m + 1`` pairs of both lines, in any order that holds for all
+lines, have one in common. Long pairs come first in that order, as they are rare. Lines that
+meet are compared by a sketch of their words and then by edit distance, and linked lines form groups.
 
 Only DataFrame functions are used. Texts stay in place until the last join; hashes and
 positions are shuffled.
@@ -12,53 +12,58 @@ positions are shuffled.
 
 from __future__ import annotations
 
-from math import log
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.llm.links import grouped
+from salesflow.llm.words import GAP_CHARACTERS, GAPS
 from salesflow.session import shared_root
 
-#: White space that counts as a space.
-BLANK = "\t\r\x0b\x0c"
-#: Characters that don't count in a comparison.
-IGNORED = "0123456789.,;:!?\"'()[]{}-_*#%&$|<>/\\"
+#: White space that counts as a space, and characters that don't count in a comparison.
+BLANK, IGNORED = r"[\t\r\x0b\x0c]", r"""[0-9.,;:!?"'()\[\]{}\-_*#%&$|<>/\\]+"""
 #: Thai, Lao, Burmese, Khmer, Japanese and Chinese characters, whose words have no spaces between them.
 UNSPACED = "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]"
-#: Lines are compared if the share of distinct words that differ is at most so many times that of edited characters
-#: (an edit mostly leaves some of a changed word's characters), or if at most ``FEW`` words differ.
-SPREAD, FEW = 5 / 3, 3
+#: Lines are compared if at most this share of their distinct words changed, or so few words (a small
+#: edit changes a whole word, so the share is twice that of edited characters).
+SPREAD, FEW = 2, 4
 #: Long integers of a line's parity sketch.
 SKETCH_LONGS = 4
 
 
 def normal_line(line: Column) -> Column:
-    return F.btrim(F.lower(F.translate(line, BLANK + IGNORED, " " * len(BLANK))))
+    return F.btrim(F.lower(F.regexp_replace(F.regexp_replace(line, IGNORED, ""), BLANK, " ")))
 
 
 def line_words(line: Column) -> Column:
     """Words between spaces; without spaces, each character with the next one counts as a word."""
-    return F.split(F.regexp_replace(line, f"({UNSPACED})(?=({UNSPACED}))", "$1$2 "), " +")
+    # Each such character takes three bytes or more, so most lines needn't be searched for them.
+    apart = F.when(F.octet_length(line) < F.length(line) + 4, line).otherwise(F.regexp_replace(line, f"({UNSPACED})(?=({UNSPACED}))", "$1$2 "))
+    return F.split(apart, " +")
+
+
+def pair_codes(words: Column) -> Column:
+    """Sorted codes of the distinct pairs of neighbouring words: long pairs first, then by hash."""
 
+    def code(pair: Column) -> Column:
+        rank = F.shiftleft((127 - F.least(F.length(pair), F.lit(127))).cast("long"), 56)
+        return rank.bitwiseOR(F.shiftrightunsigned(F.xxhash64(pair), 8))
 
-def word_codes(words: Column) -> Column:
-    """Sorted codes of the distinct words: long words first, then by hash."""
-    rank = lambda word: F.shiftleft((63 - F.least(F.length(word), F.lit(63))).cast("long"), 57)
-    return F.sort_array(F.transform(F.array_distinct(words), lambda word: rank(word).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 7))))
+    pairs = F.zip_with(F.slice(words, F.lit(1), F.size(words) - 1), F.slice(words, F.lit(2), F.size(words) - 1), lambda a, b: F.concat(a, F.lit(" "), b))
+    return F.sort_array(F.array_distinct(F.transform(pairs, code)))
 
 
-def parity(codes: Column, part: int) -> Column:
-    """For each of 64 classes of words, whether the line has an odd number of them, as bits."""
-    mine = lambda code: F.shiftright(code, 6).bitwiseAND(F.lit(SKETCH_LONGS - 1)) == part
-    bit = lambda code: F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(F.lit(63)).cast("int"))
-    return F.aggregate(codes, F.lit(0).cast("long"), lambda bits, code: F.when(mine(code), bits.bitwiseXOR(bit(code))).otherwise(bits))
+def parity(words: Column, part: int) -> Column:
+    """For each of 64 classes of words, whether the line has an odd number of them, as bits; each part has other classes."""
+    bit = lambda hashed: F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(F.lit(63)).cast("int"))
+    mine = F.filter(words, lambda hashed: F.shiftright(hashed, 6).bitwiseAND(F.lit(SKETCH_LONGS - 1)) == part)
+    return F.aggregate(mine, F.lit(0).cast("long"), lambda bits, hashed: bits.bitwiseXOR(bit(hashed)))
 
 
 def dedup_lines(docs: DataFrame, least_words: int = 5, similarity: float = 0.85) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, plus ``n_lines`` and ``n_removed``.
 
-    Lines under ``least_words`` words stay (in scripts without spaces, characters count). Of each group of equal or similar lines, the
+    Lines under ``least_words`` words (in scripts without spaces, characters count) are compared for equality alone,
+    blank ones not at all. Of each group of equal or similar lines, the
     occurrence in the smallest ``doc_id`` stays (null ids last), there the first. Similar means
     an edit distance of at most ``1 - similarity`` of the longer line. Rows with the same id
     and text are treated alike, so their lines stay or go in all of them. Null texts stay
@@ -67,28 +72,30 @@ def dedup_lines(docs: DataFrame, least_words: int = 5, similarity: float = 0.85)
     shared_root(docs.sparkSession)
     docs = docs.drop("n_lines", "n_removed")
     identity = F.xxhash64("doc_id", "text").alias("doc")
-    rows = docs.filter("text IS NOT NULL").select("doc_id", identity, "text", F.monotonically_increasing_id().alias("row"))
-    lines = rows.select("doc_id", "doc", "row", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    lines = lines.select("doc_id", "doc", "row", "at", normal_line(F.col("line")).alias("line")).select("*", line_words(F.col("line")).alias("words"))
-    lines = lines.filter(F.size("words") >= least_words)
-    hashed = lines.select("doc_id", "doc", "at", F.xxhash64("line").alias("id"), F.length("line").alias("size"), word_codes(F.col("words")).alias("codes"))
-    changed = F.greatest(F.floor(F.size("codes") * (SPREAD * (1 - similarity)) + 1e-9).cast("int"), F.least(F.lit(FEW), F.size("codes") - 1))
-    sketch = [parity(F.col("codes"), part).alias(f"s{part}") for part in range(SKETCH_LONGS)]
-    hashed = hashed.select("doc_id", "doc", "at", "id", "size", changed.alias("n"), F.slice("codes", 1, changed + 1).alias("codes"), *sketch).checkpoint()
-
-    own = ["size", "n", *[f"s{part}" for part in range(SKETCH_LONGS)]]
-    distinct = hashed.groupBy("id").agg(F.first(F.struct(*own, "codes")).alias("x")).select("id", "x.*")
-    # Similar lines are at most one step apart in length; a key covers three steps and the one before.
-    step = F.log("size") / -log(similarity)
-    spans = F.array_distinct(F.array(F.floor(step / 3), F.floor((step + 1.001) / 3)))
-    rows = distinct.select("id", *own, "codes", F.explode(spans).alias("span")).select("id", *own, "span", F.explode("codes").alias("code"))
-    rows = rows.select("id", *own, F.xxhash64("code", "span").alias("key"))
+    # Each text is hashed before it is split into rows.
+    texts = docs.filter("text IS NOT NULL").select("doc_id", identity, F.split("text", "\n").alias("lines"))
+    lines = texts.select("doc_id", "doc", F.posexplode("lines").alias("at", "raw")).filter(f"raw RLIKE '[^{GAPS}]'")
+    plain = lines.select("doc_id", "doc", "at", "raw", normal_line(F.col("raw")).alias("line"))
+    lines = plain.select("*", line_words(F.col("line")).alias("words"))
+    # Short lines are compared as they stand, as little is left of them in normal form.
+    short = F.size("words") < least_words
+    lines = lines.select("doc_id", "doc", "at", F.when(short, F.btrim("raw", F.lit(GAP_CHARACTERS))).otherwise(F.col("line")).alias("line"), F.when(~short, F.col("words")).alias("words"))
+    hashed = lines.select("doc_id", "doc", "at", F.xxhash64("line", F.col("words").isNull()).alias("id"), F.length("line").alias("size"), F.array_distinct("words").alias("distinct"), pair_codes(F.col("words")).alias("pairs"))
+    few = F.size("distinct")
+    changed = F.greatest(F.floor(few * (SPREAD * (1 - similarity)) + 1e-9).cast("int"), F.least(F.lit(FEW), few - 1))
+    hashed = hashed.select("doc_id", "doc", "at", "id", "size", changed.alias("changed"), F.slice("pairs", F.lit(1), 2 * changed + 1).alias("keys"), F.transform("distinct", lambda w: F.xxhash64(w)).alias("words"))
+    sketch = [parity(F.col("words"), part).alias(f"s{part}") for part in range(SKETCH_LONGS)]
+    hashed = hashed.select("doc_id", "doc", "at", "id", "size", "changed", "keys", *sketch).checkpoint()
+
+    long_lines = hashed.filter("keys IS NOT NULL").dropDuplicates(["id"])
+    nodes = long_lines.select("id", F.col("size").alias("n"), "keys")
+    sketches = long_lines.select("id", "changed", *[f"s{part}" for part in range(SKETCH_LONGS)])
 
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def verify(pairs: DataFrame) -> DataFrame:
         used = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        texts = lines.select(F.xxhash64("line").alias("id"), "line").join(used, "id", "left_semi").groupBy("id").agg(F.first("line").alias("line"))
+        texts = plain.select(F.xxhash64("line", F.lit(False)).alias("id"), "line").join(used, "id", "left_semi").groupBy("id").agg(F.first("line").alias("line"))
         both = pairs.join(texts.withColumnsRenamed({"id": "a", "line": "line_a"}), "a").join(texts.withColumnsRenamed({"id": "b", "line": "line_b"}), "b")
         most = F.floor((1 - similarity) * F.greatest(F.length("line_a"), F.length("line_b")) + 1e-9).cast("int")
         # Few rows but much work each: spread over all tasks, whatever their bytes.
@@ -96,8 +103,8 @@ def dedup_lines(docs: DataFrame, least_words: int = 5, similarity: float = 0.85)
         return both.filter(F.expr("levenshtein(line_a, line_b, most) >= 0")).select("a", "b")
 
     different = " + ".join(f"bit_count(s{part}_a ^ s{part}_b)" for part in range(SKETCH_LONGS))
-    near = f"abs(size_a - size_b) <= {1 - similarity} * greatest(size_a, size_b) + 1e-9"
-    groups = grouped(rows, f"{near} AND {different} <= n_a + n_b", verify)
+    near = f"abs(n_a - n_b) <= {1 - similarity} * greatest(n_a, n_b) + 1e-9"
+    groups = grouped(nodes, near, verify, sketches, f"{different} <= changed_a + changed_b")
     placed = hashed.select("doc_id", "doc", "at", "id").join(groups, "id", "left").select("doc_id", "doc", "at", F.coalesce("component", "id").alias("group"))
     order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "doc", "at")
     first = placed.groupBy("group").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").select("group", "first")

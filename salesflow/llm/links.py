@@ -37,50 +37,50 @@ def grouped(
     nodes: DataFrame,
     possible: str,
     verify: Callable[[DataFrame], DataFrame],
-    centre: tuple[str, ...] = ("n", "id"),
+    sketches: DataFrame,
+    sketched: str,
     able: str = "true",
-    sketches: DataFrame | None = None,
-    sketched: str = "true",
 ) -> DataFrame:
-    """Components over ``nodes`` of (id, n, ..., keys), as in :func:`components`; ids without links are left out.
+    """Components over ``nodes`` of (id, n, keys), as in :func:`components`; ids without links are left out.
 
-    ``keys`` is an array of long integers; a key's place in it is ``at``. Most keys occur once, so keys and ids
-    alone are shuffled first, and only rows that share a key get the other columns.
+    ``keys`` is an array of long integers; a key's place in it is ``at``. Most keys occur once, so only these few
+    numbers are shuffled by key, and once. A key's centre is its row with the smallest place.
 
-    ``possible`` is a symmetric condition on a pair, whose columns end in ``_a`` and ``_b``.
-    ``verify`` gets distinct pairs (a, b) and keeps the linked ones. A key's centre is its
-    smallest row by the columns ``centre``. ``able`` is a condition that a row must meet to
-    link with any other of its key, where ``low`` is the key's smallest ``n``. ``sketches`` has
-    more columns per value of ``print``, which are too wide to stand at every key; ``sketched`` is a
-    further condition for possible pairs that uses them in the second step.
+    ``possible`` is a symmetric condition on a pair's ``n`` and ``at``, whose names end in ``_a`` and ``_b``.
+    ``able`` is a condition that a row must meet to link with any other of its key, where ``low`` is the key's
+    smallest ``n``. ``sketches`` has wider columns by ``id``, and ``sketched`` a condition on them. ``verify``
+    gets distinct pairs (a, b) that meet both, and keeps the linked ones.
     """
-    keyed = nodes.select("id", F.posexplode("keys").alias("at", "key"))
-    met = keyed.withColumn("rows", F.count(F.lit(1)).over(Window.partitionBy("key"))).filter("rows > 1").drop("rows")
-    rows = met.join(nodes.drop("keys"), "id").checkpoint()
-    fields = [c for c in rows.columns if c != "key"]
-    first = F.struct(*centre, *[c for c in fields if c not in centre])
-    centres = rows.groupBy("key").agg(F.min(first).alias("first"), F.min("n").alias("low"))
-    shared = rows.join(centres, "key").filter(able).drop("low").checkpoint()
+    alike = Window.partitionBy("key")
+    keyed = nodes.select("id", "n", F.posexplode("keys").alias("at", "key"))
+    met = keyed.select("*", F.count(F.lit(1)).over(alike).alias("rows"), F.min(F.struct("at", "n", "id")).over(alike).alias("first"), F.min("n").over(alike).alias("low"))
+    shared = met.filter(f"rows > 1 AND {able}").drop("rows", "low").checkpoint()
 
     def distinct(pairs: DataFrame) -> DataFrame:
         return pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
 
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.withColumnsRenamed({c: f"{c}_{name}" for c in rows.columns if c != "key"})
+
+    fields = ["id", "n", "at"]
     with_centre = shared.select(*[F.col(f"first.{c}").alias(f"{c}_a") for c in fields], *[F.col(c).alias(f"{c}_b") for c in fields])
-    tried = distinct(with_centre.filter(f"id_a <> id_b AND {possible}")).checkpoint()
+    near = distinct(with_centre.filter(f"id_a <> id_b AND {possible}"))
+    for name in "ab":
+        near = near.join(side(sketches, name), F.col(name) == F.col(f"id_{name}"))
+    tried = near.filter(sketched).select("a", "b").distinct().checkpoint()
     links = verify(tried).checkpoint()
     groups = components(links)
 
     placed = shared.drop("first").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     parts = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("rows"))
     largest = parts.groupBy("key").agg(F.max(F.struct("rows", "component")).alias("most"), F.count(F.lit(1)).alias("parts"))
-    placed = placed.join(largest.filter("parts > 1").select("key", F.col("most.component").alias("main")), "key")
-    if sketches is not None:
-        placed = placed.join(sketches, "print")
-    placed = placed.checkpoint()
+    placed = placed.join(largest.filter("parts > 1").select("key", F.col("most.component").alias("main")), "key").checkpoint()
     # Rows outside the key's largest group are tried with all others; those within it never with each other.
-    left, right = (placed.withColumnsRenamed({c: f"{c}_{side}" for c in placed.columns if c != "key"}) for side in "ab")
     once = "component_a <> component_b AND (component_b = main_b OR id_a < id_b)"
-    across = left.filter("component_a <> main_a").join(right, "key").filter(f"{once} AND {possible} AND {sketched}")
-    untried = distinct(across).join(tried, ["a", "b"], "left_anti").checkpoint()
+    across = side(placed.filter("component <> main"), "a").join(side(placed, "b"), "key").filter(f"{once} AND {possible}")
+    untried = distinct(across)
+    for name in "ab":
+        untried = untried.join(side(sketches, name), F.col(name) == F.col(f"id_{name}"))
+    untried = untried.filter(sketched).select("a", "b").distinct().join(tried, ["a", "b"], "left_anti").checkpoint()
     more = verify(untried).checkpoint()
     return groups if more.isEmpty() else components(links.union(more))
