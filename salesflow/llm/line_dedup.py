@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.llm.links import grouped
+from salesflow.llm.links import grouped, written
 from salesflow.llm.words import GAP_CHARACTERS, GAPS
 from salesflow.session import shared_root
 
@@ -85,7 +85,7 @@ def dedup_lines(docs: DataFrame, least_words: int = 5, similarity: float = 0.85)
     changed = F.greatest(F.floor(few * (SPREAD * (1 - similarity)) + 1e-9).cast("int"), F.least(F.lit(FEW), few - 1))
     hashed = hashed.select("doc_id", "doc", "at", "id", "size", changed.alias("changed"), F.slice("pairs", F.lit(1), 2 * changed + 1).alias("keys"), F.transform("distinct", lambda w: F.xxhash64(w)).alias("words"))
     sketch = [parity(F.col("words"), part).alias(f"s{part}") for part in range(SKETCH_LONGS)]
-    hashed = hashed.select("doc_id", "doc", "at", "id", "size", "changed", "keys", *sketch).checkpoint()
+    hashed = written(hashed.select("doc_id", "doc", "at", "id", "size", "changed", "keys", *sketch))
 
     long_lines = hashed.filter("keys IS NOT NULL").dropDuplicates(["id"])
     nodes = long_lines.select("id", F.col("size").alias("n"), "keys")

@@ -18,6 +18,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesflow.session import new_work_dir
+
+
+def written(rows: DataFrame) -> DataFrame:
+    """``rows`` as a Parquet table below the shared folder: like a checkpoint, but in a fraction of its space."""
+    folder = new_work_dir(rows.sparkSession, "links")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
 
 def components(edges: DataFrame) -> DataFrame:
     """``id`` and ``component`` (the smallest id that links reach) of every id in the pairs ``a``, ``b``."""
@@ -54,7 +63,7 @@ def grouped(
     alike = Window.partitionBy("key")
     keyed = nodes.select("id", "n", F.posexplode("keys").alias("at", "key"))
     met = keyed.select("*", F.count(F.lit(1)).over(alike).alias("rows"), F.min(F.struct("at", "n", "id")).over(alike).alias("first"), F.min("n").over(alike).alias("low"))
-    shared = met.filter(f"rows > 1 AND {able}").drop("rows", "low").checkpoint()
+    shared = written(met.filter(f"rows > 1 AND {able}").drop("rows", "low"))
 
     def distinct(pairs: DataFrame) -> DataFrame:
         return pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
@@ -74,7 +83,7 @@ def grouped(
     placed = shared.drop("first").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     parts = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("rows"))
     largest = parts.groupBy("key").agg(F.max(F.struct("rows", "component")).alias("most"), F.count(F.lit(1)).alias("parts"))
-    placed = placed.join(largest.filter("parts > 1").select("key", F.col("most.component").alias("main")), "key").checkpoint()
+    placed = written(placed.join(largest.filter("parts > 1").select("key", F.col("most.component").alias("main")), "key"))
     # Rows outside the key's largest group are tried with all others; those within it never with each other.
     once = "component_a <> component_b AND (component_b = main_b OR id_a < id_b)"
     across = side(placed.filter("component <> main"), "a").join(side(placed, "b"), "key").filter(f"{once} AND {possible}")
