@@ -27,6 +27,7 @@ def test_smoothing_fit_has_no_python(spark, sf001):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
-def test_trend_fit_is_the_grouped_python_step(spark, sf001):
+def test_trend_fit_is_one_python_step(spark, sf001):
     series = SE.monthly_series(spark.read.parquet(f"{sf001}/train_features.parquet"))
-    assert "FlatMapGroupsInPandas" in _plan(TR.fit_trend_seasonal(series))
+    plan = _plan(TR.fit_trend_seasonal(series))
+    assert plan.count("MapInArrow") == 1 and "InPandas" not in plan and "ArrowEval" not in plan
