@@ -7,8 +7,12 @@ make the template. It cuts a page into slots, in which repeated tags (list items
 paragraphs) nest. Slots of menus, notices, adverts and the like are dropped with the
 template's own texts; what remains is the article.
 
+A host may show one article at many addresses. Such pages count as one, so only what
+different articles share enters the template.
+
 A class is found without gathering a host's pages: a token's vector is summed into two
-hashes, and equal sums mean equal vectors.
+hashes, and equal sums mean equal vectors. Pages stay where they are read; only token
+hashes are shuffled.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import blake2b
 
 import pyarrow as pa
@@ -24,6 +29,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.llm.batches import slices
+from salesflow.llm.links import written
+from salesflow.session import shared_root
 
 PARTS = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -37,11 +44,15 @@ NOISE_NAMES = re.compile(
     r"|pagination|popup|promo\w*|related|replies|reply|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widgets?)(?=$|[\s_-])",
     re.I,
 )
+#: Template tokens (8 bytes each) that are sent to every task at most; with more, pages are joined by host.
+SENT_TOKENS = 4_000_000
+#: Parts that a host's pages are dealt into by that join.
+HOST_PARTS = 32
 
 
-def host_of(url: str) -> Column:
-    """Lower-case host of an address column; empty without a usable one."""
-    return F.lower(F.coalesce(F.try_parse_url(F.col(url), F.lit("HOST")), F.lit("")))
+def host_key(url: str) -> Column:
+    """Hash of the lower-case host of an address column; addresses without one share a key."""
+    return F.xxhash64(F.lower(F.coalesce(F.try_parse_url(F.col(url), F.lit("HOST")), F.lit(""))))
 
 
 def blocks_of(page: str) -> Iterator[tuple[str, str, bool, bool, int]]:
@@ -86,12 +97,22 @@ def blocks_of(page: str) -> Iterator[tuple[str, str, bool, bool, int]]:
     yield from block()
 
 
-def token_of(tag: str, text: str) -> str:
-    """What stands for a tag or a text in occurrence vectors; texts enter as digests, whatever their length."""
-    return tag or f"= {blake2b(text.encode('utf-8', 'replace'), digest_size=8).hexdigest()}"
+def text_token(text: str) -> int:
+    """What stands for a text in occurrence vectors: an odd number."""
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True) | 1
+
+
+@lru_cache(100_000)
+def tag_token(tag: str) -> int:
+    """What stands for a tag: an even number."""
+    return text_token(tag) - 1
 
 
-def main_text(page: str | None, template: set[str]) -> str:
+def token_of(tag: str, text: str) -> int:
+    return tag_token(tag) if tag else text_token(text)
+
+
+def main_text(page: str | None, template: set[int]) -> str:
     """Blocks of the remaining slots, one per line."""
     slots: list[list[tuple[str, bool, int]]] = [[]]
     for tag, text, noise, article, linked in blocks_of(page or ""):
@@ -106,50 +127,80 @@ def main_text(page: str | None, template: set[str]) -> str:
     return "\n".join(x[0] for x in in_article or found)
 
 
+def article_key(texts: dict[int, int]) -> int:
+    """Equal for pages with the same article, from the lengths of a page's texts by token.
+
+    Texts under an eighth of the longest one, such as dates and counters, don't tell articles apart.
+    """
+    longest = max(texts.values(), default=0)
+    told = sorted(token for token, length in texts.items() if 8 * length >= longest)
+    return text_token(",".join(map(str, told)))
+
+
 def token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html", 4 << 20):
         rows = []
         for page, host, text in zip(*(batch[c].to_pylist() for c in ("page", "host", "html")), strict=True):
-            counts = Counter(token_of(tag, words) for tag, words, *_ in blocks_of((text or b"").decode("utf-8", "replace")))
-            rows += [(host, token, page, n) for token, n in counts.items()]
+            counts: Counter[int] = Counter()
+            texts = {}
+            for tag, words, noise, *_ in blocks_of((text or b"").decode("utf-8", "replace")):
+                token = token_of(tag, words)
+                counts[token] += 1
+                if words and not noise:
+                    texts[token] = len(words)
+            article = article_key(texts)
+            rows += [(host, token, page, article, n) for token, n in counts.items()]
         if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["host", "token", "page", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)], ["host", "token", "page", "article", "n"])
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """``host`` and the tokens of its template, from ``url`` and ``html`` of all its pages."""
-    read = pages.select(F.xxhash64("url", "html").alias("page"), host_of("url").alias("host"), F.col("html").cast("binary").alias("html"))
-    counts = read.mapInArrow(token_counts, "host string, token string, page long, n long")
+    """``host`` (its key) and the tokens of its template, from ``url`` and ``html`` of all its pages."""
+    read = pages.select(F.xxhash64("url", "html").alias("page"), host_key("url").alias("host"), F.col("html").cast("binary").alias("html"))
+    counts = read.mapInArrow(token_counts, "host long, token long, page long, article long, n long")
     half = lambda seed: F.sum(F.xxhash64(F.lit(seed), "page", "n").bitwiseAND(F.lit(0xFFFFFFFF)))
-    vectors = counts.groupBy("host", "token").agg(half(1).alias("one"), half(2).alias("two"), F.count(F.lit(1)).alias("pages"), F.max("n").alias("most"))
-    # A page's own tag "html" or another one is on all pages, so the widest token tells their number.
-    hosts = vectors.groupBy("host").agg(F.max("pages").alias("all"))
-    single = vectors.filter("most = 1 AND (pages > 2 OR token NOT LIKE '= %')")
-    classes = single.groupBy("host", "one", "two", "pages").agg(F.collect_list("token").alias("tokens"))
-    return classes.join(hosts, "host").filter("size(tokens) > 1 AND 2 * pages > all").groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template"))
-
-
-def extract_main_text(pages: DataFrame) -> DataFrame:
+    met = counts.groupBy("host", "token", "article").agg(half(1).alias("one"), half(2).alias("two"), F.max("n").alias("most"))
+    vectors = met.groupBy("host", "token").agg(F.sum("one").alias("one"), F.sum("two").alias("two"), F.max("most").alias("most"), F.count(F.lit(1)).alias("articles"))
+    # What only one article has can't be a template's, unless it is the host's only one.
+    vectors = written(vectors.filter("articles > 1 OR token % 2 = 0"))
+    # The tag "html" or another one is on all pages, so the widest token tells the number of articles.
+    hosts = vectors.groupBy("host").agg(F.max("articles").alias("all"))
+    single = vectors.filter("most = 1 AND (articles > 2 OR token % 2 = 0)").join(hosts, "host").filter("2 * articles > all")
+    classes = single.groupBy("host", "one", "two").agg(F.collect_list("token").alias("tokens"))
+    return classes.filter("size(tokens) > 1").groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template"))
+
+
+def extract_main_text(pages: DataFrame, sent_tokens: int = SENT_TOKENS) -> DataFrame:
     """Add ``text``, the article of each page, to rows with ``url`` and ``html``; ``html`` itself is left out.
 
     Character references are decoded, white space in a block becomes one space, blocks are
     joined by line feeds. Null pages and pages without article text give an empty text.
-    Pages without a usable address share one host. Other columns and repeated rows stay.
+    Pages without a usable address share one host. Other columns and repeated rows stay;
+    a column ``text`` is replaced. An empty table gives no rows.
+
+    Templates are sent to every task if they hold ``sent_tokens`` tokens at most.
     """
+    shared_root(pages.sparkSession)
     kept = [c for c in pages.columns if c not in ("html", "text")]
-    named = templates(pages)
-    joined = pages.join(named.withColumnRenamed("host", "__host"), host_of("url") == F.col("__host"), "left")
+    named = templates(pages).checkpoint()
+    part = F.pmod(F.xxhash64("url", "html"), F.lit(HOST_PARTS))
+    rows = pages.select(F.struct(*kept).alias("row"), F.col("html").cast("binary").alias("html"), host_key("url").alias("host"), part.alias("part"))
+    if (named.agg(F.sum(F.size("template"))).first()[0] or 0) <= sent_tokens:
+        joined = rows.join(F.broadcast(named), "host", "left")
+    else:
+        joined = rows.join(named.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1)).cast("array<bigint>"))), ["host", "part"], "left")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "__html", 4 << 20):
-            known: dict[str, set[str]] = {}
+        known: dict[int, set[int]] = {}
+        for batch in slices(batches, "html", 4 << 20):
             texts = []
-            for page, at, template in zip(batch["__html"].to_pylist(), batch["__host"].to_pylist(), batch["__template"], strict=True):
-                if at not in known:
-                    known[at] = set(template.as_py() or ())
-                texts.append(main_text((page or b"").decode("utf-8", "replace"), known[at]))
-            rest = batch.select(kept)
-            yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(texts, pa.string())], [*kept, "text"])
-
-    schema = pages.select(*kept, F.lit("").alias("text")).schema
-    return joined.select(*kept, "__host", F.col("template").alias("__template"), F.col("html").cast("binary").alias("__html")).mapInArrow(extract, schema)
+            for page, host, template in zip(batch["html"].to_pylist(), batch["host"].to_pylist(), batch["template"], strict=True):
+                if host not in known:
+                    known = {} if len(known) > 1000 else known
+                    known[host] = set(template.as_py() or ())
+                texts.append(main_text((page or b"").decode("utf-8", "replace"), known[host]))
+            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(texts, pa.string())], ["row", "text"])
+
+    schema = rows.select("row", F.lit("").alias("text")).schema
+    found = joined.select("row", "html", "host", "template").mapInArrow(extract, schema)
+    return found.select(*[F.col("row").getField(c).alias(c) for c in kept], "text")
