@@ -77,6 +77,7 @@ def mix_sources(
     ``size`` counts the text's words (0 for null). Sources in code-point order, null
     last, weigh ``weights`` in turn. ``taken`` is the number of words that the mix takes
     of a document, repeats counted: at most ``most_passes * size``, 0 for empty texts.
+    Blocks hold ``block_words`` words, or a tenth of the smallest source's target if that is less.
     Reruns give the same numbers; identical rows get the same. An empty table gives no
     rows. Other columns stay; those with the names of the new ones are replaced.
     """
@@ -88,9 +89,12 @@ def mix_sources(
     placed = global_running_total(sources, [F.col("source").asc_nulls_last()], "source_size", "upto", position_col="place")
     turn = F.array(*[F.lit(float(w)) for w in weights])
     placed = placed.withColumn("weight", turn[(F.col("place") - 1) % len(weights)]).drop("upto", "place").checkpoint()
-    targets = target_sizes(placed, share, most_passes).withColumn("shards", F.ceil(F.col("n") / shard_docs)).select(F.col("source").alias("__source"), "source_size", "target", "shards")
+    targets = target_sizes(placed, share, most_passes).withColumn("__shards", F.ceil(F.col("n") / shard_docs))
+    smallest = targets.filter("target > 0").agg(F.min("target")).first()[0] or 0
+    block_words = max(1, min(block_words, int(smallest / 10)))
+    targets = targets.select(F.col("source").alias("__source"), "source_size", "target", "__shards")
 
-    shard = F.pmod(F.xxhash64(F.lit(seed + 1), F.col("doc_id")), F.col("shards"))
+    shard = F.pmod(F.xxhash64(F.lit(seed + 1), F.col("doc_id")), F.col("__shards"))
     sized = sized.join(targets, F.col("source").eqNullSafe(F.col("__source"))).withColumns({"__shard": shard, "__order": order})
     narrow = sized.select("source", "__shard", "__order", "size", "source_size", "target").filter("size > 0").checkpoint()
 
@@ -99,7 +103,7 @@ def mix_sources(
     seats = round((cells.agg(F.sum("share")).first()[0] or 0) / block_words)
     quota = F.least(F.col("seats") * block_words, F.col("words") * most_passes)
     cells = apportion(cells, "share", seats, ["source", "__shard"]).select(
-        F.col("source").alias("__source"), F.col("__shard").alias("__cell"), F.floor(quota / F.col("words")).alias("passes"), F.pmod(quota, F.col("words")).alias("rest")
+        F.col("source").alias("__source"), F.col("__shard").alias("__cell"), F.floor(quota / F.col("words")).alias("__passes"), F.pmod(quota, F.col("words")).alias("rest")
     )
 
     upto = F.sum("size").over(Window.partitionBy("source", "__shard").orderBy("__order").rowsBetween(Window.unboundedPreceding, 0))
@@ -109,6 +113,6 @@ def mix_sources(
     ends = cells.join(last.withColumnsRenamed({"__source": "s", "__cell": "c"}), F.col("__source").eqNullSafe(F.col("s")) & (F.col("__cell") == F.col("c")), "left").drop("s", "c", "rest")
 
     more = F.when(F.col("__order") < F.col("__last"), F.col("size")).when(F.col("__order") == F.col("__last"), F.col("__part")).otherwise(0)
-    taken = F.coalesce(F.col("passes") * F.col("size") + more, F.lit(0)).cast("long")
+    taken = F.coalesce(F.col("__passes") * F.col("size") + more, F.lit(0)).cast("long")
     out = sized.drop("__source").join(ends, same, "left").withColumn("taken", taken)
     return out.select(*[c for c in docs.columns if c not in new], *new)
