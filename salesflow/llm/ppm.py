@@ -1,32 +1,35 @@
 """Score texts by prediction by partial matching (PPM) with a byte-context trie.
 
 The trie holds how often each byte follows the up to five bytes before it, over all
-training texts. A byte seen in the longest known context gets its share there. Else
+training texts. A byte seen in the longest context gets its share there. Else
 the model escapes to the next shorter context, where bytes already seen in the longer
 one are excluded. The escape chance follows the number of different bytes seen
-(method C), plus the rare ones left out of the trie.
+(method C).
 
-Contexts and words that hold less than one in ``SHARE`` of the training data aren't
-sent to the tasks; at most ``SHARE`` entries per length can hold more, which bounds
-the broadcast at every corpus size. Rarer words are counted exactly by a join.
+The trie is a table of byte runs that grows with the corpus and stays in Spark. A byte's
+chance depends on the run that it ends, so each different run is looked up once.
+Runs and words that make up more than one in ``SHARE`` of the training data are sent to
+the tasks; there are at most ``SHARE`` of either at every corpus size. The rest is joined.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesflow.llm.batches import slices, span_hashes
+from salesflow.llm.links import written
 from salesflow.session import shared_root
 
 #: Bytes of context at most.
 ORDER = 5
-#: Entries with less than this part of the training data stay out of the broadcast.
+#: Entries with less than this part of the training data are joined instead of sent to the tasks.
 SHARE = 1 << 22
 #: Distinct keys that a counting task holds before it hands them on.
 HELD = 3_000_000
@@ -72,41 +75,51 @@ class Lookup:
         return found, values
 
 
+def low_bytes(run: Column, n: int) -> Column:
+    """The last ``n`` bytes of a run."""
+    return run.bitwiseAND(F.lit((1 << 8 * n) - 1))
+
+
 class ContextTrie:
-    """Byte chances (log10) by context, from counts of byte runs: ``counts[k]`` has the keys and counts of runs of k + 1 bytes."""
-
-    def __init__(self, counts: list[tuple[np.ndarray, np.ndarray]]):
-        self.symbols: list[Lookup] = []
-        self.escapes: list[Lookup] = []
-        for k, (keys, n) in enumerate(counts):
-            order = np.argsort(keys)
-            keys, n = keys[order], n[order].astype(float)
-            if not len(keys):
-                break
-            contexts, first, kinds = np.unique(keys >> np.uint64(8), return_index=True, return_counts=True)
-            seen = np.add.reduceat(n, first)
-            total = seen
-            if k:  # the context's own count also covers the runs left out
-                above, above_n = counts[k - 1]
-                at = np.argsort(above)
-                place = np.minimum(np.searchsorted(above, contexts, sorter=at), len(above) - 1)
-                total = np.where(above[at[place]] == contexts, np.maximum(seen, above_n[at[place]]), seen)
-            shorter = 10.0 ** self.logs(keys & np.uint64((1 << 8 * k) - 1) if k else keys, k - 1)
-            left = np.maximum(1 - np.add.reduceat(shorter, first), 1e-9)
-            self.symbols.append(Lookup(keys, np.log10(n / np.repeat(total + kinds, kinds)).astype(np.float32)))
-            self.escapes.append(Lookup(contexts, np.log10((total - seen + kinds) / (total + kinds) / left).astype(np.float32)))
-
-    def logs(self, runs: np.ndarray, order: int | None = None) -> np.ndarray:
-        """log10 chance of each run's last byte after the bytes before it."""
-        out, left = np.zeros(len(runs)), np.arange(len(runs))
-        for k in range((len(self.symbols) if order is None else order + 1) - 1, -1, -1):
-            keys = runs[left] & np.uint64((1 << 8 * (k + 1)) - 1)
-            found, value = self.symbols[k].find(keys)
-            out[left[found]] += value[found]
-            left, keys = left[~found], keys[~found]
-            out[left] += self.escapes[k].find(keys >> np.uint64(8))[1]  # 0 for an unknown context
-        out[left] -= np.log10(256)
-        return out
+    """Byte chances (log10) by context, from a table of the training texts' runs of ``ORDER + 1`` bytes (``key``, ``n``)."""
+
+    def __init__(self, counts: DataFrame):
+        #: By order: runs of that many bytes and one more with their last byte's chance, and contexts with their escape's.
+        self.symbols: list[DataFrame] = []
+        self.escapes: list[DataFrame] = []
+        levels = [counts.select(F.col("key").alias("run"), "n")]
+        for k in range(ORDER, 0, -1):
+            levels.append(written(levels[-1].groupBy(low_bytes(F.col("run"), k).alias("run")).agg(F.sum("n").alias("n"))))
+        for k, runs in enumerate(reversed(levels)):
+            context = F.shiftright("run", 8)
+            of = Window.partitionBy("context")  # a context has 256 rows at most
+            share = F.col("n") / (F.sum("n").over(of) + F.count(F.lit(1)).over(of))
+            symbols = written(runs.withColumn("context", context).select("run", "context", "n", share.alias("share")))
+            # Bytes seen in a context are seen in the shorter one too.
+            if k:
+                shorter = self.symbols[-1].select(F.col("run").alias("end"), F.col("share").alias("before"))
+                seen = symbols.join(shorter, low_bytes(F.col("run"), k) == F.col("end"))
+            else:
+                seen = symbols.withColumn("before", F.lit(1 / 256))
+            left = F.greatest(1 - F.sum("before"), F.lit(1e-9))
+            escape = F.log10(F.count(F.lit(1)) / (F.sum("n") + F.count(F.lit(1))) / left)
+            self.symbols.append(symbols)
+            self.escapes.append(seen.groupBy("context").agg(escape.alias("escape")))
+
+    def logs(self, runs: DataFrame, order: int = ORDER) -> DataFrame:
+        """Add ``chance``, the log10 chance of the last byte after those before it, to distinct ``run``s of ``order + 1`` bytes."""
+        known = self.symbols[order].select("run", F.log10("share").alias("chance"))
+        found = written(runs.join(known, "run", "left"))
+        unseen = found.filter("chance IS NULL").select("run")
+        if unseen.isEmpty():
+            return found
+        if order:
+            ends = self.logs(unseen.select(low_bytes(F.col("run"), order).alias("run")).distinct(), order - 1).withColumnRenamed("run", "end")
+            unseen = unseen.join(ends, low_bytes(F.col("run"), order) == F.col("end"))
+        else:
+            unseen = unseen.withColumn("chance", F.lit(-math.log10(256)))
+        unseen = unseen.withColumn("context", F.shiftright("run", 8)).join(self.escapes[order], "context", "left")
+        return found.filter("chance IS NOT NULL").union(unseen.select("run", F.col("chance") + F.coalesce("escape", F.lit(0.0))))
 
 
 def normal(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -128,6 +141,17 @@ def runs_of(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return out
 
 
+def counted(runs: np.ndarray, places: np.ndarray, ends: np.ndarray) -> tuple[pa.ListArray, pa.ListArray]:
+    """For each text, the different runs at ``places`` in it, and how often each stands there."""
+    text, run = np.searchsorted(ends, places, "right"), runs[places]
+    order = np.lexsort((run, text))
+    text, run = text[order], run[order]
+    first = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (run[1:] != run[:-1])])[: len(run)])
+    upto = pa.array(np.searchsorted(text[first], np.arange(len(ends) + 1)), pa.int32())
+    times = np.diff(np.concatenate([first, [len(run)]]))
+    return pa.ListArray.from_arrays(upto, pa.array(run[first].view(np.int64))), pa.ListArray.from_arrays(upto, pa.array(times, pa.int64()))
+
+
 def token_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash and first byte's place of each token: words and ends of texts."""
     breaks = np.flatnonzero((data == 32) | (data == END))
@@ -166,7 +190,7 @@ def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield from handed(kind)
 
 
-def score_texts(docs: DataFrame, held_out: str = "held_out", smoothing: float = 0.1, keep_text: bool = False) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: str = "held_out", smoothing: float = 0.1, keep_text: bool = False, share: int = SHARE) -> DataFrame:
     """Score documents with ``text`` by models of those where the boolean column ``held_out`` isn't true.
 
     Adds ``n_tokens`` (lower-cased words and one end), ``n_known`` (those that training
@@ -174,60 +198,64 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", smoothing: float =
     additive smoothing) and ``score`` (log10 chance by the context trie). A null text
     counts as empty: one end. Without training texts, all bytes are equally likely.
     Other columns and repeated rows stay, the text only with ``keep_text``; columns named
-    like new ones are replaced.
+    like new ones are replaced. ``share`` sets how much is joined instead of sent to the tasks, not the results.
     """
     shared_root(docs.sparkSession)
     new = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     docs = docs.drop(*new)
     train = docs.filter(~F.coalesce(held_out, F.lit(False))).select(F.col("text").cast("binary").alias("text"))
-    counts = train.mapInArrow(count_batches, "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n")).checkpoint()
+    counts = train.mapInArrow(count_batches, "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n"))
+    counts = written(counts)
     tokens = counts.filter("kind = 0").select("key", "n")
     n_train, n_distinct = tokens.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     denominator = n_train + smoothing * (n_distinct + 1)
 
-    orders = F.explode(F.transform(F.sequence(F.lit(0), F.lit(ORDER)), lambda k: F.struct(k.alias("k"), F.col("key").bitwiseAND(F.element_at(F.array(*[F.lit((1 << 8 * (j + 1)) - 1) for j in range(ORDER + 1)]), k + 1)).alias("run"))))
-    runs = counts.filter("kind = 1").select("n", orders.alias("x")).groupBy("x.k", "x.run").agg(F.sum("n").alias("n"))
+    trie = ContextTrie(counts.filter("kind = 1").select("key", "n"))
     n_bytes = counts.filter("kind = 1").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    common = runs.filter(F.col("n") >= n_bytes / SHARE).toArrow()
-    k, run, n = (common[c].to_numpy() for c in ("k", "run", "n"))
-    trie = [(run[k == j].astype(np.uint64), n[k == j]) for j in range(ORDER + 1)]
-    frequent = tokens.filter(F.col("n") >= n_train / SHARE).toArrow()
+    common = trie.symbols[ORDER].filter(F.col("n") >= n_bytes / share).select("run", F.log10("share").alias("chance")).toArrow()
+    common = common["run"].to_numpy().view(np.uint64), common["chance"].to_numpy()
+    frequent = tokens.filter(F.col("n") >= n_train / share).toArrow()
     frequent = frequent["key"].to_numpy().view(np.uint64), np.log10((frequent["n"].to_numpy() + smoothing) / denominator)
-    model = docs.sparkSession.sparkContext.broadcast((trie, frequent))
+    model = docs.sparkSession.sparkContext.broadcast((common, frequent))
 
     kept = [c for c in docs.columns if keep_text or c != "text"]
-    columns = "n_tokens long, n_known long, base_score double, score double, rare array<long>"
+    columns = "n_tokens long, n_known long, base_score double, score double, __words array<long>, __runs array<long>, __times array<long>"
     schema = docs.select(*kept, *[F.lit(None).cast(c.split(" ")[1]).alias(c.split(" ")[0]) for c in columns.split(", ")]).schema
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, known = ContextTrie(model.value[0]), Lookup(*model.value[1])
+        near, known = Lookup(*model.value[0]), Lookup(*model.value[1])
         for batch in slices(batches, "__bytes"):
             data, ends = normal(batch["__bytes"].to_pylist())
             hashes, places = token_hashes(data)
             found, value = known.find(hashes)
             first = np.concatenate([[0], np.searchsorted(places, ends)])
             starts = np.concatenate([[0], ends[:-1]])
+            runs = runs_of(data, ends)
+            met, chance = near.find(runs)
             rare_upto = np.concatenate([[0], np.cumsum(~found)])[first]
             values = [
                 np.diff(first),
                 np.add.reduceat(found.astype(np.int64), first[:-1]),
                 np.add.reduceat(value.astype(float), first[:-1]),
-                np.add.reduceat(trie.logs(runs_of(data, ends)), starts),
+                np.add.reduceat(chance.astype(float), starts),
             ]
             rare = pa.ListArray.from_arrays(pa.array(rare_upto, pa.int32()), pa.array(hashes[~found].view(np.int64)))
             whole = batch.drop_columns(["__bytes"])
-            yield pa.RecordBatch.from_arrays([*whole.columns, *map(pa.array, values), rare], [f.name for f in schema])
+            yield pa.RecordBatch.from_arrays([*whole.columns, *map(pa.array, values), rare, *counted(runs, np.flatnonzero(~met), ends)], [f.name for f in schema])
 
     scored = docs.select(*kept, F.col("text").cast("binary").alias("__bytes")).mapInArrow(score, schema)
-    scored = scored.withColumn("__row", F.monotonically_increasing_id()).checkpoint()
+    scored = written(scored.withColumn("__row", F.monotonically_increasing_id()))
     chance = F.log10((F.coalesce("n", F.lit(0)) + smoothing) / denominator)
-    rest = scored.select(F.col("__row").alias("__of"), F.explode("rare").alias("key")).join(tokens, "key", "left")
-    rest = rest.groupBy("__of").agg(F.count("n").alias("__known"), F.sum(chance).alias("__base"))
-    return scored.join(rest, F.col("__row") == F.col("__of"), "left").select(
+    words = scored.select(F.col("__row").alias("__of"), F.explode("__words").alias("key")).join(tokens, "key", "left")
+    words = words.groupBy("__of").agg(F.count("n").alias("__known"), F.sum(chance).alias("__base"))
+    runs = scored.select(F.col("__row").alias("__in"), F.col("__runs").alias("run"), F.col("__times").alias("times"))
+    runs = runs.select("__in", F.explode(F.arrays_zip("run", "times")).alias("x")).select("__in", "x.*")
+    runs = runs.join(trie.logs(runs.select("run").distinct()), "run").groupBy("__in").agg(F.sum(F.col("times") * F.col("chance")).alias("__score"))
+    return scored.join(words, F.col("__row") == F.col("__of"), "left").join(runs, F.col("__row") == F.col("__in"), "left").select(
         *kept,
         "n_tokens",
         (F.col("n_known") + F.coalesce("__known", F.lit(0))).alias("n_known"),
         F.lit(n_train).cast("long").alias("train_tokens"),
         (F.col("base_score") + F.coalesce("__base", F.lit(0.0))).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("__score", F.lit(0.0))).alias("score"),
     )
