@@ -11,6 +11,7 @@ import pytest
 
 from salesflow.llm.licenses import scan_licenses
 from salesflow.llm.line_dedup import dedup_lines
+from salesflow.llm.links import sieved
 from salesflow.llm.mixing import mix_sources
 from salesflow.llm.neighbours import nearest_neighbours
 from salesflow.llm.ngram_join import join_similar
@@ -61,6 +62,15 @@ def test_similar_documents_match_all_pairs(docs, empty):
     assert join_similar(empty.select("doc_id", "text")).count() == 0
 
 
+def test_wide_rows_are_picked_in_place(spark):
+    rows = spark.range(20_000).selectExpr("id", "repeat('x', 10) AS text")
+    wanted = spark.range(0, 20_000, 400).selectExpr("id AS wanted")
+    picked = sieved(rows, "id", wanted)
+    assert "BroadcastHashJoin" in picked._jdf.queryExecution().executedPlan().toString()
+    found = {r.id for r in picked.collect()}
+    assert set(range(0, 20_000, 400)) <= found and len(found) < 100
+
+
 def test_mix_meets_targets(docs, empty):
     rows = mix_sources(docs, block_words=4).collect()
     assert len(rows) == docs.count() and all(0 <= r.taken <= 2 * r["size"] and r["size"] == len(words(r.text)) for r in rows)
