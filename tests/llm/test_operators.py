@@ -14,7 +14,7 @@ from salesflow.llm.line_dedup import dedup_lines
 from salesflow.llm.links import sieved
 from salesflow.llm.mixing import mix_sources
 from salesflow.llm.neighbours import nearest_neighbours
-from salesflow.llm.ngram_join import join_similar
+from salesflow.llm.ngram_join import join_similar, list_lengths
 from salesflow.llm.pages import extract_main_text
 from salesflow.llm.ppm import score_texts
 from salesflow.llm.quality import binomial_at_most, quality_verdicts
@@ -62,6 +62,12 @@ def test_similar_documents_match_all_pairs(docs, empty):
     assert join_similar(empty.select("doc_id", "text")).count() == 0
 
 
+def test_list_lengths_count_every_document(spark):
+    texts = spark.range(12_000).selectExpr("CAST(concat('one two three four five ', id) AS binary) AS text")
+    lengths = list_lengths(texts)
+    assert lengths.sum() == 24_000 and lengths.max() >= 12_000
+
+
 def test_wide_rows_are_picked_in_place(spark):
     rows = spark.range(20_000).selectExpr("id", "repeat('x', 10) AS text")
     wanted = spark.range(0, 20_000, 400).selectExpr("id AS wanted")
