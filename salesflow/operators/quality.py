@@ -7,7 +7,7 @@ scales with the table and never gathers a file or a line group in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesflow.functions.money import money_total, round_money
@@ -73,19 +73,17 @@ def quarantine_bad_rows(raw: DataFrame) -> DataFrame:
 def duplicate_lines_by_file(raw: DataFrame) -> DataFrame:
     """Exact repeats per landing file, and lines that also occur in another file.
 
-    Copies are first counted per (line, file) with partial aggregation, so a
-    line copied a million times is one row per file.  Whether a line occurs
-    in several files is the number of those rows per line, again an
-    aggregation over the same shuffle; the flag is joined back on the 25 fields with
-    NULL-safe equality, and adaptive execution splits a hot line's join.
+    A line's 25 fields are shuffled as one SHA-256 digest.  Copies are first counted
+    per (line, file) with partial aggregation, so a line copied a million times is
+    one row per file.  A line occurs in several files when it has several of those rows.
     """
-    per_file = raw.groupBy(*SALES_COLUMNS, SRC_FILE).agg(F.count(F.lit(1)).alias("_copies"))
-    # per_file has one row per (line, file): a line is shared when it has several.
-    spread = per_file.groupBy(*SALES_COLUMNS).agg((F.count(F.lit(1)) > 1).alias("_shared"))
-    cond = [per_file[c].eqNullSafe(spread[c]) for c in SALES_COLUMNS]
-    joined = per_file.join(spread, cond, "inner").select(per_file[SRC_FILE], per_file["_copies"], spread["_shared"])
+    # Each field with its length, so that no two lines give the same text.
+    fields = [F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in SALES_COLUMNS]
+    lines = raw.select(F.unhex(F.sha2(F.concat(*fields), 256)).alias("_line"), SRC_FILE)
+    per_file = lines.groupBy("_line", SRC_FILE).agg(F.count(F.lit(1)).alias("_copies"))
+    shared = F.count(F.lit(1)).over(Window.partitionBy("_line")) > 1
     return (
-        joined.groupBy(SRC_FILE)
+        per_file.select(SRC_FILE, "_copies", shared.alias("_shared")).groupBy(SRC_FILE)
         .agg(
             F.sum("_copies").cast("bigint").alias("n_rows"),
             F.count(F.lit(1)).alias("n_distinct"),
