@@ -8,9 +8,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from salesflow.llm.licenses import scan_licenses
-from salesflow.llm.line_dedup import dedup_lines
+from salesflow.llm.line_dedup import dedup_lines, line_words, meeting_keys, within, word_codes
 from salesflow.llm.links import sieved
 from salesflow.llm.mixing import mix_sources
 from salesflow.llm.neighbours import nearest_neighbours
@@ -185,6 +186,24 @@ def test_lines_with_changed_words_match_all_pairs(spark):
     assert {r.doc_id for r in found if r.n_removed == 0} == set(group) and len(set(group)) < 30
 
 
+def test_edit_distance_limit_of_lines(spark):
+    rng = random.Random(11)
+    pairs = []
+    for n in (1, 5, 12, 30) * 6:
+        old = prose(rng, n).split()
+        new = [w for w in old if rng.random() > 0.1] + [rng.choice(WORDS)] * rng.randint(0, 1)
+        pairs += [(" ".join(old), " ".join(new)), (" ".join(old), prose(rng, n)), (" ".join(new), " ".join(reversed(new)))]
+    rows = [(a, b, most, edits(a, b) <= most) for a, b in pairs for most in (0, 3, 6, 20)]
+    found = spark.createDataFrame(rows, "a string, b string, most int, wanted boolean").select("wanted", within(F.col("a"), F.col("b"), F.col("most")).alias("found")).collect()
+    assert {r.wanted for r in found} == {True, False} and all(r.wanted == r.found for r in found)
+
+
+def test_long_lines_have_few_meeting_keys(spark):
+    rng = random.Random(12)
+    lines = spark.createDataFrame([(prose(rng, n),) for n in (5, 50, 500)], "line string").select(word_codes(line_words(F.col("line"))).alias("codes"))
+    assert all(1 <= r[0] <= 6 for r in lines.select(F.size(meeting_keys([F.get("codes", F.lit(k)) for k in range(4)]))).collect())
+
+
 def test_language_model_counts_and_chances(docs, empty):
     from pyspark.sql import functions as F
 
