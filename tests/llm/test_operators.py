@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -353,3 +354,21 @@ def test_encoding_equals_the_library_and_decodes(spark):
     for r in encode_texts(rows, file).collect():
         ids = library.encode(r.text or "", add_special_tokens=False).ids
         assert np.frombuffer(r.token_ids, "<u4").tolist() == ids and r.decoded == library.decode(ids, skip_special_tokens=False)
+
+
+def test_encoded_words_take_little_memory():
+    from salesflow.llm.bpe import TextEncoder
+
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = TextEncoder(f.read())
+    rng = random.Random(7)
+    texts = [" ".join("".join(rng.choices("aeinorst", k=10)) for _ in range(1_000)) for _ in range(100)]
+    encoder.encoder.fits_after = encoder.encoder.fit  # counts the words alone
+    tracemalloc.start()
+    for text in texts:
+        encoder.encode([text])
+    kept = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert kept < 300 * len(encoder.ids)
